@@ -8,11 +8,13 @@ which are the dashboard defaults (as-of date, windows, top-k sizes).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.functions.features import ticket_features as _ticket_features
 from deskpulse.functions.features import with_ticket_features
-from deskpulse.operators import cleaning, marts, measures, quality
-from deskpulse.sources.tables import read_incidents
+from deskpulse.operators import (cleaning, evaluation, handover, marts, measures, predictions,
+                                 quality, recurrence, scorecards, series, themes, trends)
+from deskpulse.sources.tables import read_incidents, read_table
 
 
 def clean_table(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,3 +126,246 @@ def hourly_anomalies(spark: SparkSession, tables: str) -> DataFrame:
 def cap_categories(spark: SparkSession, tables: str) -> DataFrame:
     return measures.cap_categories(clean_table(spark, tables)).select(
         "ticket_id", "config_item", "category", "subcategory", "priority")
+
+
+# ---------------------------------------------------------------- published outputs
+
+def _latest_scores(spark, tables):
+    return predictions.latest_breach_scores(read_table(spark, tables, "breach_scores"))
+
+
+def _latest_forecasts(spark, tables):
+    return predictions.latest_predictions(read_table(spark, tables, "volume_forecasts"))
+
+
+def _latest_durations(spark, tables):
+    return predictions.latest_duration_predictions(read_table(spark, tables, "duration_predictions"))
+
+
+def _labelled(spark, tables):
+    clean = clean_table(spark, tables)
+    labels = predictions.attach_labels(clean, read_table(spark, tables, "ticket_clusters"))
+    return themes.labelled_tickets(clean, labels)
+
+
+def latest_predictions(spark: SparkSession, tables: str) -> DataFrame:
+    return _latest_forecasts(spark, tables)
+
+
+def latest_breach_scores(spark: SparkSession, tables: str) -> DataFrame:
+    return _latest_scores(spark, tables)
+
+
+def normalize_percent(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.normalize_percent(read_table(spark, tables, "breach_scores"))
+
+
+def risk_bands(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.risk_bands(_latest_scores(spark, tables))
+
+
+def enrich_risk(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.enrich_risk(_latest_scores(spark, tables), clean_table(spark, tables))
+
+
+def risk_ranking(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.risk_ranking(enrich_risk(spark, tables))
+
+
+def risk_exposure(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.risk_exposure(enrich_risk(spark, tables))
+
+
+def risk_queue(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.risk_queue(enrich_risk(spark, tables))
+
+
+def forecast_as_of(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.forecast_as_of(_latest_forecasts(spark, tables))
+
+
+def forecast_table(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.forecast_table(_latest_forecasts(spark, tables))
+
+
+def forecast_bands(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.forecast_bands(_latest_forecasts(spark, tables))
+
+
+def attach_labels(spark: SparkSession, tables: str) -> DataFrame:
+    return predictions.attach_labels(clean_table(spark, tables),
+                                     read_table(spark, tables, "ticket_clusters"))
+
+
+# ---------------------------------------------------------------- evaluation
+
+def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.regression_metrics(forecast_table(spark, tables).filter("origin = 'backtest'"))
+
+
+def threshold_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.threshold_metrics(_latest_scores(spark, tables))
+
+
+def roc_auc(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.roc_auc(_latest_scores(spark, tables))
+
+
+def calibration(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.calibration(_latest_scores(spark, tables))
+
+
+def gain_curve(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.gain_curve(_latest_scores(spark, tables))
+
+
+def duration_tolerance(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.duration_tolerance(_latest_durations(spark, tables))
+
+
+def duration_band_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    return evaluation.duration_band_accuracy(_latest_durations(spark, tables))
+
+
+def model_trust(spark: SparkSession, tables: str) -> DataFrame:
+    volume = regression_metrics(spark, tables).filter("grp = 'D+1'").select(F.col("mape").alias("value"))
+    volume = volume.unionByName(spark.range(1).select(F.lit(None).cast("double").alias("value"))) \
+        .agg(F.max("value").alias("value"))
+    return evaluation.model_trust(volume, roc_auc(spark, tables),
+                                  evaluation.within_one_band_overall(_latest_durations(spark, tables)))
+
+
+# ---------------------------------------------------------------- recurrence
+
+def recurrence_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.recurrence_gaps(clean_table(spark, tables))
+
+
+def failure_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.failure_episodes(clean_table(spark, tables))
+
+
+def repeat_offenders(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.repeat_offenders(clean_table(spark, tables))
+
+
+def relapse_by_team(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.relapse_by_team(clean_table(spark, tables))
+
+
+def item_failure_calendar(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.item_failure_calendar(clean_table(spark, tables))
+
+
+def weekly_repeat_rate(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.weekly_repeat_rate(clean_table(spark, tables))
+
+
+def theme_repeat_rate(spark: SparkSession, tables: str) -> DataFrame:
+    clean = clean_table(spark, tables)
+    labels = predictions.attach_labels(clean, read_table(spark, tables, "ticket_clusters"))
+    return recurrence.theme_repeat_rate(clean, labels)
+
+
+def parent_storms(spark: SparkSession, tables: str) -> DataFrame:
+    return recurrence.parent_storms(clean_table(spark, tables))
+
+
+# ---------------------------------------------------------------- trends
+
+def deviation_from_normal(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.deviation_from_normal(clean_table(spark, tables))
+
+
+def weekly_growth(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.weekly_growth(clean_table(spark, tables))
+
+
+def monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.monthly_trend(clean_table(spark, tables))
+
+
+def period_mix_shift(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.period_mix_shift(clean_table(spark, tables))
+
+
+def spike_attribution(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.spike_attribution(clean_table(spark, tables))
+
+
+def segment_drilldown(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.segment_drilldown(clean_table(spark, tables))
+
+
+# ---------------------------------------------------------------- themes and regimes
+
+def theme_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.theme_profile(_labelled(spark, tables))
+
+
+def regime_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.regime_profile(_labelled(spark, tables))
+
+
+def addressable_volume(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.addressable_volume(_labelled(spark, tables))
+
+
+def theme_priority_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.theme_priority_matrix(_labelled(spark, tables), _latest_scores(spark, tables))
+
+
+def root_cause_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.root_cause_backlog(_labelled(spark, tables), theme_repeat_rate(spark, tables))
+
+
+# ---------------------------------------------------------------- scorecards and shifts
+
+def operations_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    return scorecards.operations_scorecard(clean_table(spark, tables), _latest_forecasts(spark, tables),
+                                           _latest_scores(spark, tables))
+
+
+def executive_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    return scorecards.executive_scorecard(clean_table(spark, tables), _latest_scores(spark, tables),
+                                          _latest_durations(spark, tables))
+
+
+def health_index(spark: SparkSession, tables: str) -> DataFrame:
+    return scorecards.health_index(clean_table(spark, tables), _latest_forecasts(spark, tables),
+                                   _latest_scores(spark, tables))
+
+
+def shift_handover(spark: SparkSession, tables: str) -> DataFrame:
+    return handover.shift_handover(clean_table(spark, tables))
+
+
+def handover_worklist(spark: SparkSession, tables: str) -> DataFrame:
+    return handover.handover_worklist(shift_handover(spark, tables), _latest_scores(spark, tables),
+                                      _latest_durations(spark, tables))
+
+
+def shift_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return handover.shift_summary(clean_table(spark, tables), read_table(spark, tables, "shift_forecasts"),
+                                  _latest_scores(spark, tables))
+
+
+# ---------------------------------------------------------------- series
+
+def dense_series(spark: SparkSession, tables: str) -> DataFrame:
+    return series.dense_series(clean_table(spark, tables))
+
+
+def lag_features(spark: SparkSession, tables: str) -> DataFrame:
+    return series.lag_features(dense_series(spark, tables)).select(
+        "series", "day", "tickets", "lag_1", "lag_7", "mean_7", "std_7", "mean_30", "target_1", "target_7")
+
+
+def shift_features(spark: SparkSession, tables: str) -> DataFrame:
+    dense = series.dense_series(clean_table(spark, tables), grain="day_shift")
+    return series.shift_features(dense).select("day", "shift", "tickets", "lag_1", "lag_7", "lag_14",
+                                               "mean_7", "mean_14")
+
+
+def naive_forecasts(spark: SparkSession, tables: str) -> DataFrame:
+    return series.naive_forecasts(series.lag_features(dense_series(spark, tables)))
