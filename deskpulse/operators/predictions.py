@@ -208,16 +208,3 @@ def attach_labels(clean: DataFrame, clusters: DataFrame) -> DataFrame:
             .join(themes, "ticket_id", "left")
             .select("ticket_id", "regime_cluster", "regime_name", "theme_cluster"))
 
-
-def export_report_csv(report: DataFrame, path: str, order: list, sep: str = ";") -> DataFrame:
-    """Write a globally sorted delimited extract with a header and read it back.
-
-    ``orderBy`` range-partitions the rows, so the part files, taken in name order,
-    hold the global order; each task writes its own part, nothing is funnelled
-    through one writer.
-    """
-    spark = report.sparkSession
-    (report.orderBy(*order).write.mode("overwrite")
-     .option("header", True).option("sep", sep).option("nullValue", "")
-     .option("emptyValue", "").csv(path))
-    return spark.read.schema(report.schema).option("header", True).option("sep", sep).csv(path)
