@@ -7,10 +7,13 @@ caller sees is exactly what consumers will read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deskpulse.models import duration, regimes, risk, volume
+from deskpulse.models import duration, regimes, risk, text_themes, volume
+from deskpulse.operators import predictions, text, themes
 from deskpulse.plans.pipelines import output_root, replace_table
 from deskpulse.plans.ticket_jobs import clean_table
+from deskpulse.sources.tables import read_table
 
 
 def _paths(spark: SparkSession, tables: str, name: str) -> tuple[str, str]:
@@ -67,3 +70,54 @@ def choose_k(spark: SparkSession, tables: str) -> DataFrame:
 
 def pca_variance(spark: SparkSession, tables: str) -> DataFrame:
     return regimes.pca_variance(clean_table(spark, tables))
+
+
+# ---------------------------------------------------------------- text
+
+def clean_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    return text.clean_descriptions(clean_table(spark, tables))
+
+
+def top_terms(spark: SparkSession, tables: str) -> DataFrame:
+    return text.top_terms(clean_table(spark, tables))
+
+
+def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    docs = text.clean_descriptions(clean_table(spark, tables)).select(
+        F.col("ticket_id").alias("doc_id"), "clean_text")
+    weights, _ = text.tfidf(docs)
+    return weights.select(F.col("doc_id").alias("ticket_id"), "term", "term_index", "weight")
+
+
+def cluster_quality(spark: SparkSession, tables: str) -> DataFrame:
+    metrics, _, _, _ = text_themes.evaluate_candidates(clean_table(spark, tables))
+    return metrics
+
+
+def select_clustering(spark: SparkSession, tables: str) -> DataFrame:
+    metrics, _, _, _ = text_themes.evaluate_candidates(clean_table(spark, tables))
+    return text_themes.select_clustering(metrics)
+
+
+def cluster_themes(spark: SparkSession, tables: str) -> DataFrame:
+    _, out = _paths(spark, tables, "themes")
+    return _write_back(spark, text_themes.cluster_themes(clean_table(spark, tables)), out)
+
+
+def theme_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    metrics, labelled, weights, _ = text_themes.evaluate_candidates(clean_table(spark, tables))
+    k = text_themes.select_clustering(metrics).filter("chosen").select("k").first()["k"]
+    return text_themes.theme_keywords(weights, labelled[k])
+
+
+def theme_exemplars(spark: SparkSession, tables: str) -> DataFrame:
+    metrics, labelled, weights, docs = text_themes.evaluate_candidates(clean_table(spark, tables))
+    k = text_themes.select_clustering(metrics).filter("chosen").select("k").first()["k"]
+    return text_themes.theme_exemplars(weights, labelled[k], docs)
+
+
+def distinctive_themes(spark: SparkSession, tables: str) -> DataFrame:
+    clean = clean_table(spark, tables)
+    labels = predictions.attach_labels(clean, read_table(spark, tables, "ticket_clusters"))
+    labelled = labels.join(clean.select("ticket_id", "opened_at"), "ticket_id")
+    return themes.distinctive_themes(text.description_tokens(clean), labelled)
