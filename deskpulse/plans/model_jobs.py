@@ -6,12 +6,13 @@ caller sees is exactly what consumers will read.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskpulse.models import duration, regimes, risk, text_themes, volume
+from deskpulse.models import duration, forecasting, regimes, risk, serving, text_themes, volume
 from deskpulse.operators import predictions, text, themes
-from deskpulse.plans.pipelines import output_root, replace_table
+from deskpulse.plans.pipelines import output_root, publish_outputs, replace_table, run_steps
 from deskpulse.plans.ticket_jobs import clean_table
 from deskpulse.sources.tables import read_table
 
@@ -121,3 +122,90 @@ def distinctive_themes(spark: SparkSession, tables: str) -> DataFrame:
     labels = predictions.attach_labels(clean, read_table(spark, tables, "ticket_clusters"))
     labelled = labels.join(clean.select("ticket_id", "opened_at"), "ticket_id")
     return themes.distinctive_themes(text.description_tokens(clean), labelled)
+
+
+# ---------------------------------------------------------------- series forecasting
+
+def _regime_tickets(spark: SparkSession, tables: str) -> DataFrame:
+    clean = clean_table(spark, tables)
+    labels = predictions.attach_labels(clean, read_table(spark, tables, "ticket_clusters"))
+    return clean.join(labels.select("ticket_id", "regime_name"), "ticket_id")
+
+
+def rolling_origin_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    validation = forecasting.rolling_origin_backtest(_regime_tickets(spark, tables), ["regime_name"])
+    return forecasting.backtest_scores(validation)
+
+
+def select_champion(spark: SparkSession, tables: str) -> DataFrame:
+    validation = forecasting.rolling_origin_backtest(_regime_tickets(spark, tables), ["regime_name"])
+    return forecasting.select_champion(validation)
+
+
+def forecast_regime_demand(spark: SparkSession, tables: str) -> DataFrame:
+    tickets = _regime_tickets(spark, tables)
+    validation = forecasting.rolling_origin_backtest(tickets, ["regime_name"]).cache()
+    champions = forecasting.select_champion(validation)
+    projection = forecasting.project_demand(tickets, ["regime_name"], champions)
+    human = (tickets.groupBy(F.col("regime_name").alias("series"))
+             .agg(F.avg((~F.col("status").isin("Sem Intervenção", "Encerrado Automaticamente")).cast("double"))
+                  .alias("human_share")))
+    _, out = _paths(spark, tables, "regime_demand")
+    return _write_back(spark, forecasting.with_shares(projection, human), out)
+
+
+def bottom_up_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    tickets = _regime_tickets(spark, tables)
+    segments = tickets.select("ticket_id", F.col("regime_name").alias("segment"))
+    return forecasting.bottom_up_comparison(clean_table(spark, tables), segments)
+
+
+def forecast_by_priority(spark: SparkSession, tables: str) -> DataFrame:
+    return forecasting.forecast_by_priority(clean_table(spark, tables))
+
+
+def feature_selection(spark: SparkSession, tables: str) -> DataFrame:
+    return forecasting.feature_selection(clean_table(spark, tables))
+
+
+# ---------------------------------------------------------------- serving and the daily model run
+
+def score_and_log(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the saved D+1 volume model (fitting it first if none is saved), score the
+    complete feature rows, append the scores to the log and return the latest 20 entries."""
+    clean = clean_table(spark, tables)
+    models, out = _paths(spark, tables, "volume_score_log")
+    path = f"{models}/volume_D1"
+    try:
+        model = GBTRegressionModel.load(path)
+    except Exception:
+        volume.forecast_daily_volume(clean, model_dir=models).count()
+        model = GBTRegressionModel.load(path)
+    return serving.score_and_log(model, volume.daily_feature_table(clean), out)
+
+
+MODEL_STEPS = ("forecast_daily_volume", "score_breach_risk", "forecast_shift_volume",
+               "predict_resolution_time", "cluster_regimes", "cluster_themes", "forecast_regime_demand")
+
+
+def model_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean, run the seven model jobs, then publish tickets and model tables; stop at the
+    first failure. Every step replaces its outputs, so a rerun gives the same tables."""
+    root = output_root(spark, tables)
+    jobs = globals()
+
+    def clean_step() -> int:
+        return replace_table(clean_table(spark, tables), f"{root}/model_run/tickets")
+
+    def model_step(name):
+        return lambda: jobs[name](spark, tables).count()
+
+    def publish() -> int:
+        names = ["volume_forecasts", "breach_scores", "shift_forecasts", "duration_predictions",
+                 "regimes", "themes", "regime_demand"]
+        sources = {"tickets": spark.read.parquet(f"{root}/model_run/tickets")}
+        sources.update({n: spark.read.parquet(f"{root}/model_outputs/{n}") for n in names})
+        return sum(r["rows"] for r in publish_outputs(spark, sources, f"{root}/model_run/published").collect())
+
+    steps = [("clean", clean_step)] + [(n, model_step(n)) for n in MODEL_STEPS] + [("publish", publish)]
+    return run_steps(spark, steps)
