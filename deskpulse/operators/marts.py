@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.labels import is_closed_status
 from deskpulse.functions.numeric import ratio_half_up
-from deskpulse.operators.cleaning import CLEAN_TICKETS_CTE
 
 
 def _pct_2(num: Column, den: Column) -> Column:
@@ -63,30 +62,3 @@ def write_mart(mart: DataFrame, path: str) -> int:
     mart.write.mode("overwrite").parquet(path)
     return mart.sparkSession.read.parquet(path).count()
 
-
-def _half_up_sql(num: str, den: str, mult: int, precision: int) -> str:
-    return (f"CAST(CASE WHEN {den} <> 0 THEN sign({num}) * "
-            f"((abs({num}) * {2 * 100 * mult} + {den}) // (2 * {den})) / 100.0 END "
-            f"AS DECIMAL({precision},2))")
-
-
-# Reference SQL (DuckDB) for the marts, over the clean-table expression.
-KPI_BY_TEAM_DAY_SQL = "WITH " + CLEAN_TICKETS_CTE + f"""
-SELECT team, CAST(opened_at AS DATE) AS day, CAST(count(*) AS INTEGER) AS tickets,
-       CAST(sum(sla_breached) AS INTEGER) AS breaches,
-       {_half_up_sql('sum(sla_breached)', 'count(*)', 100, 8)} AS breach_pct,
-       {_half_up_sql('sum(duration_s)', 'count(duration_s)', 1, 18)} AS mean_duration_s
-FROM clean WHERE team IS NOT NULL GROUP BY 1, 2"""
-
-KPI_BY_PRIORITY_DAY_SQL = "WITH " + CLEAN_TICKETS_CTE + f"""
-SELECT priority, CAST(opened_at AS DATE) AS day, CAST(count(*) AS INTEGER) AS tickets,
-       CAST(sum(sla_breached) AS INTEGER) AS breaches,
-       {_half_up_sql('sum(sla_breached)', 'count(*)', 100, 8)} AS breach_pct
-FROM clean WHERE priority IS NOT NULL GROUP BY 1, 2"""
-
-DAILY_VOLUME_MART_SQL = "WITH " + CLEAN_TICKETS_CTE + f"""
-SELECT CAST(opened_at AS DATE) AS day, CAST(count(*) AS INTEGER) AS opened,
-       CAST(count(*) FILTER (WHERE status IN ('Encerrado', 'Encerrado Automaticamente')) AS INTEGER) AS closed,
-       CAST(sum(sla_breached) AS INTEGER) AS breaches,
-       {_half_up_sql('sum(sla_breached)', 'count(*)', 100, 8)} AS breach_pct
-FROM clean GROUP BY 1"""
