@@ -51,7 +51,9 @@ def latest_duration_predictions(preds: DataFrame) -> DataFrame:
 def latest_labels(clusters: DataFrame) -> DataFrame:
     """Per kind and trimmed ticket number, the label of the latest run."""
     trimmed = clusters.withColumn("ticket_id", F.trim("ticket_id"))
-    return latest_rows(trimmed, ["kind", "ticket_id"], [F.col("run_ts").desc()]).select(
+    return latest_rows(trimmed, ["kind", "ticket_id"],
+                       [F.col("run_ts").desc(), F.col("cluster").desc(),
+                        F.col("cluster_name").desc_nulls_last()]).select(
         "ticket_id", "kind", "cluster", "cluster_name", "run_ts")
 
 
