@@ -147,6 +147,8 @@ def weekly_repeat_rate(clean: DataFrame, ref=config.DEFAULT_REF, weeks_days: int
         F.to_date(F.date_trunc("week", "opened_at")).alias("week"),
         F.coalesce(F.col("gap_prev_h") <= repeat_h, F.lit(False)).alias("rep"),
         (F.col("opened_by") == config.OPENED_BY_MANUAL).alias("human"))
+    # Weeks whose Monday lies inside the window: 12 full-length weeks for 84 days.
+    base = base.filter(F.col("week") >= F.lit(ref - dt.timedelta(days=weeks_days - 1)))
     return base.groupBy("week").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         pct(F.count_if("rep"), F.count(F.lit(1))).alias("repeat_pct"),
