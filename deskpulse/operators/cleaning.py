@@ -73,12 +73,13 @@ def impute_dimensions(df: DataFrame) -> DataFrame:
         .otherwise(F.lit("NAO_CLASSIFICADO_OUTROS")),
     )
     subcategory = F.coalesce(F.col("subcategory"), F.concat(category, F.lit("_Geral")))
-    return (df
-            .withColumn("resolved_at", F.coalesce(F.col("resolved_at"), F.col("closed_at")))
-            .withColumn("product", product)
-            .withColumn("category", category)
-            .withColumn("subcategory", subcategory)
-            .withColumn("config_item", F.coalesce(F.col("config_item"), F.lit(config.NO_CONFIG_ITEM))))
+    return df.withColumns({
+        "resolved_at": F.coalesce(F.col("resolved_at"), F.col("closed_at")),
+        "product": product,
+        "category": category,
+        "subcategory": subcategory,
+        "config_item": F.coalesce(F.col("config_item"), F.lit(config.NO_CONFIG_ITEM)),
+    })
 
 
 def impute_closure(df: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def impute_closure(df: DataFrame) -> DataFrame:
         F.when((F.col("status") == config.STATUS_NO_INTERVENTION) | F.col("resolved_at").isNull(),
                F.lit("SEM_SOLUCAO")).otherwise(F.lit("NAO_DOCUMENTADA")),
     )
-    return df.withColumn("close_code", close_code).withColumn("solution", solution)
+    return df.withColumns({"close_code": close_code, "solution": solution})
 
 
 def sla_breach(df: DataFrame, limits: dict[str, float] | None = None) -> DataFrame:
@@ -113,9 +114,11 @@ def sla_breach(df: DataFrame, limits: dict[str, float] | None = None) -> DataFra
     state = (F.when(F.col("sla_eligible") == "NAO", F.lit("NAO_APLICAVEL"))
              .when(F.col("sla_state").isNotNull(), F.col("sla_state"))
              .otherwise(computed))
-    return (df.withColumn("sla_state", state)
-              .withColumn("sla_breached", (F.col("sla_state") == "SIM").cast("int"))
-              .withColumn("sla_not_applicable", (F.col("sla_state") == "NAO_APLICAVEL").cast("int")))
+    return df.withColumns({
+        "sla_state": state,
+        "sla_breached": (state == "SIM").cast("int"),
+        "sla_not_applicable": (state == "NAO_APLICAVEL").cast("int"),
+    })
 
 
 def clean_tickets(raw: DataFrame, run_ts: dt.datetime | None = None,
@@ -133,10 +136,12 @@ def clean_tickets(raw: DataFrame, run_ts: dt.datetime | None = None,
     df = impute_dimensions(df)
     df = impute_closure(df)
     df = sla_breach(df, limits)
-    df = (df.withColumn("loaded_at", loaded_at)
-            .withColumn("loaded_by", F.lit(run_by or run_user()))
-            .withColumn("open_year", F.year("opened_at"))
-            .withColumn("open_month", F.month("opened_at")))
+    df = df.withColumns({
+        "loaded_at": loaded_at,
+        "loaded_by": F.lit(run_by or run_user()),
+        "open_year": F.year("opened_at"),
+        "open_month": F.month("opened_at"),
+    })
     return df.select(*CLEAN_COLUMNS)
 
 
