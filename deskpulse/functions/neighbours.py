@@ -28,11 +28,12 @@ def with_neighbours(df: DataFrame, keys: list[str], order: list[str], bucket: Co
     staged = df.withColumn(b, bucket)
     part = [*keys, b]
     w = Window.partitionBy(*part).orderBy(*order)
-    w_desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
+    # One sort serves every window below: the first and last rows of a bucket are
+    # the rows whose lag / lead of a constant is null.
     local = staged.select(
         "*",
-        F.row_number().over(w).alias("_pos_asc"),
-        F.row_number().over(w_desc).alias("_pos_desc"),
+        F.lag(F.lit(1)).over(w).isNull().alias("_first_in_bucket"),
+        F.lead(F.lit(1)).over(w).isNull().alias("_last_in_bucket"),
         *[F.lag(src).over(w).alias(f"_lp_{out}") for out, src in prev_cols.items()],
         *[F.lead(src).over(w).alias(f"_ln_{out}") for out, src in next_cols.items()])
 
@@ -51,8 +52,8 @@ def with_neighbours(df: DataFrame, keys: list[str], order: list[str], bucket: Co
     joined = local.join(links, part, "left")
     out = joined.select(
         *df.columns,
-        *[F.when(F.col("_pos_asc") == 1, F.col("_prev_last")[out])
+        *[F.when(F.col("_first_in_bucket"), F.col("_prev_last")[out])
           .otherwise(F.col(f"_lp_{out}")).alias(out) for out in prev_cols],
-        *[F.when(F.col("_pos_desc") == 1, F.col("_next_first")[out])
+        *[F.when(F.col("_last_in_bucket"), F.col("_next_first")[out])
           .otherwise(F.col(f"_ln_{out}")).alias(out) for out in next_cols])
     return out

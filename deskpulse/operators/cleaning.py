@@ -145,15 +145,19 @@ def clean_tickets(raw: DataFrame, run_ts: dt.datetime | None = None,
     return df.select(*CLEAN_COLUMNS)
 
 
-def write_clean_tickets(clean: DataFrame, path: str, files_per_month: int | None = None) -> int:
+def write_clean_tickets(clean: DataFrame, path: str, rows_per_file: int = 5_000_000) -> int:
     """Replace the clean table at ``path``, partitioned by opening year and month.
 
-    Rows are spread by (year, month, hash of ticket_id mod ``files_per_month``) so
-    one busy month is written by many tasks instead of one. Returns the row count
-    read back from the written files.
+    Each month is spread over ceil(rows per month / ``rows_per_file``) files by a
+    hash of ticket_id, so a busy month is written by many tasks and a quiet one
+    by one, instead of one task per month or many tiny files. Returns the row
+    count read back from the written files.
     """
     spark = clean.sparkSession
-    buckets = files_per_month or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = clean.agg(F.count(F.lit(1)).alias("rows"),
+                      F.count_distinct("open_year", "open_month").alias("months")).first()
+    per_month = sizes["rows"] / max(1, sizes["months"])
+    buckets = max(1, -(-int(per_month) // rows_per_file))
     salt = F.pmod(F.xxhash64("ticket_id"), F.lit(buckets))
     (clean.repartition("open_year", "open_month", salt)
           .write.mode("overwrite")

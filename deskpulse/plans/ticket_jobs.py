@@ -7,6 +7,7 @@ which are the dashboard defaults (as-of date, windows, top-k sizes).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +18,21 @@ from deskpulse.operators import (cleaning, evaluation, handover, marts, measures
 from deskpulse.sources.tables import read_incidents, read_table
 
 
+_CLEAN_CACHE: dict[tuple[str, str], DataFrame] = {}
+
+
 def clean_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean ticket table derived from the raw incidents in ``tables``."""
-    return cleaning.clean_tickets(read_incidents(spark, tables))
+    """The clean ticket table derived from the raw incidents in ``tables``.
+
+    Most jobs start from it, so it is persisted (memory, spilling to disk) once
+    per session and folder and reused; lost blocks are recomputed from lineage.
+    """
+    key = (spark.sparkContext.applicationId, tables.rstrip("/"))
+    cached = _CLEAN_CACHE.get(key)
+    if cached is None:
+        cached = cleaning.clean_tickets(read_incidents(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
+        _CLEAN_CACHE[key] = cached
+    return cached
 
 
 def clean_tickets(spark: SparkSession, tables: str) -> DataFrame:
