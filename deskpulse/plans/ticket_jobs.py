@@ -35,24 +35,39 @@ def clean_table(spark: SparkSession, tables: str) -> DataFrame:
     return cached
 
 
+def _output(spark: SparkSession, tables: str, name: str) -> str:
+    from deskpulse.plans.pipelines import output_root
+    return f"{output_root(spark, tables)}/{name}"
+
+
 def clean_tickets(spark: SparkSession, tables: str) -> DataFrame:
-    return clean_table(spark, tables)
+    """Write the clean table (full overwrite, partitioned by opening year and month) and
+    return it as written."""
+    path = _output(spark, tables, "clean_tickets")
+    cleaning.write_clean_tickets(clean_table(spark, tables), path)
+    return spark.read.parquet(path).select(*cleaning.CLEAN_COLUMNS)
 
 
 def validate_clean_tickets(spark: SparkSession, tables: str) -> DataFrame:
     return quality.validate_clean_tickets(clean_table(spark, tables))
 
 
+def _mart(spark: SparkSession, tables: str, name: str, mart: DataFrame) -> DataFrame:
+    path = _output(spark, tables, f"marts/{name}")
+    marts.write_mart(mart, path)
+    return spark.read.parquet(path)
+
+
 def kpi_by_team_day(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.kpi_by_team_day(clean_table(spark, tables))
+    return _mart(spark, tables, "team_day", marts.kpi_by_team_day(clean_table(spark, tables)))
 
 
 def kpi_by_priority_day(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.kpi_by_priority_day(clean_table(spark, tables))
+    return _mart(spark, tables, "priority_day", marts.kpi_by_priority_day(clean_table(spark, tables)))
 
 
 def daily_volume_mart(spark: SparkSession, tables: str) -> DataFrame:
-    return marts.daily_volume_mart(clean_table(spark, tables))
+    return _mart(spark, tables, "daily", marts.daily_volume_mart(clean_table(spark, tables)))
 
 
 def profile_columns(spark: SparkSession, tables: str) -> DataFrame:
