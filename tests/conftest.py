@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-import datetime as dt
-import decimal
 
-import duckdb
 import pytest
 
 from deskpulse.session import build_session
-
-TABLES = ("incidents", "export_lines", "breach_scores", "duration_predictions",
-          "ticket_clusters", "volume_forecasts", "shift_forecasts")
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from reference_compare import data_root, duck_for
 
 
 @pytest.fixture(scope="session")
@@ -54,65 +41,3 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
-
-
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-@pytest.fixture(scope="session")
-def duck(sf_dir):
-    return duck_for(sf_dir)
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(values) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in values]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
-                                           for x in r))
-
-
-def assert_same(spark_df, con, sql: str):
-    """The Spark result equals the DuckDB result as a multiset of rows."""
-    got = rows_of([tuple(r) for r in spark_df.collect()])
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    want = rows_of(res.fetchall())
-    assert names == spark_df.columns, (names, spark_df.columns)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert _close(g, w), (g, w)
-
-
-def _close(a: tuple, b: tuple) -> bool:
-    if len(a) != len(b):
-        return False
-    for x, y in zip(a, b):
-        if isinstance(x, float) and isinstance(y, (float, int)):
-            if not math.isclose(x, float(y), rel_tol=1e-6, abs_tol=1e-6):
-                return False
-        elif isinstance(y, float) and isinstance(x, int):
-            if not math.isclose(float(x), y, rel_tol=1e-6, abs_tol=1e-6):
-                return False
-        elif x != y:
-            return False
-    return True
