@@ -21,6 +21,7 @@ from deskpulse.functions.labels import (clean_dimension, hours_between, is_auto,
                                         is_closed_status, priority_short, shift_of,
                                         sla_limit_hours)
 from deskpulse.functions.numeric import pct, quantile
+from deskpulse.functions.ordering import quantiles_by_key_and_total
 
 
 def _date(d: dt.date | str) -> dt.date:
@@ -83,17 +84,27 @@ def resolved_base(clean: DataFrame, start: dt.date | str | None = None,
 
 def mttr_stats(clean: DataFrame, start=None, end=None, cap_h: float = config.MTTR_CAP_HOURS,
                target_h: float = config.MTTR_TARGET_HOURS, exact: bool = True) -> DataFrame:
-    """n, mean, median and p90 of resolution hours with outliers dropped, overall and per priority."""
+    """n, mean, median and p90 of resolution hours with outliers dropped, overall and per priority.
+
+    Counts and means come from one rollup; exact percentiles are computed over
+    range partitions so a priority holding most tickets is not merged in one task.
+    """
     base = resolved_base(clean, start, end).filter(F.col("hours") > 0)
     kept = F.col("hours") <= cap_h
     h = F.when(kept, F.col("hours"))
     agg = (base.rollup("priority")
            .agg(F.grouping_id().alias("_gid"),
                 F.count(h).alias("n"), F.avg(h).alias("mean_h"),
-                quantile(h, 0.5, exact).alias("p50_h"), quantile(h, 0.9, exact).alias("p90_h"),
-                F.count_if(~kept).alias("outliers"))
-           .filter((F.col("_gid") == 1) | F.col("priority").isNotNull()))
-    return agg.select(F.when(F.col("_gid") == 0, F.col("priority")).alias("priority"),
+                F.count_if(~kept).alias("outliers"),
+                *([] if exact else [quantile(h, 0.5, False).alias("p50_h"), quantile(h, 0.9, False).alias("p90_h")]))
+           .filter((F.col("_gid") == 1) | F.col("priority").isNotNull())
+           .withColumn("_total", F.col("_gid") == 1))
+    if exact:
+        q = quantiles_by_key_and_total(base.filter(kept), "priority", "hours", {"p50_h": 0.5, "p90_h": 0.9})
+        agg = agg.join(q.select("priority", "_total", "p50_h", "p90_h"),
+                       agg["priority"].eqNullSafe(q["priority"]) & (agg["_total"] == q["_total"]), "left"
+                       ).drop(q["priority"]).drop(q["_total"])
+    return agg.select(F.when(~F.col("_total"), F.col("priority")).alias("priority"),
                       F.col("n").cast("long"), "mean_h", "p50_h", "p90_h",
                       F.col("outliers").cast("long"),
                       (F.col("mean_h") <= target_h).alias("within_target"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskpulse import config
+from deskpulse.functions.ordering import quantiles_by_key_and_total
 from deskpulse.operators.cleaning import FLAG_COLUMNS
 from deskpulse.sources.tables import RAW_TICKET_COLUMNS
 
@@ -105,23 +106,32 @@ def numeric_summary(clean: DataFrame, value: str = "duration_s", by: str = "prio
     """Count, mean, sample deviation, min, max and percentiles per group and overall.
 
     A rollup gives the per-group rows and the overall row in one aggregate; the
-    grouping id separates the overall row from a group whose key is null.
+    grouping id separates the overall row from a group whose key is null. Exact
+    percentiles run over range partitions, so no group is merged in one task.
     """
     base = clean.filter(F.col(value).isNotNull())
     x = F.col(value).cast("double")
-    pcts = (F.percentile(x, F.array(*[F.lit(p) for p in PERCENTILES])) if exact
-            else F.percentile_approx(x, F.array(*[F.lit(p) for p in PERCENTILES]), F.lit(10000)))
+    names = ["p25", "p50", "p75", "p90", "p95", "p99"]
+    approx = ([] if exact else [F.percentile_approx(x, F.array(*[F.lit(p) for p in PERCENTILES]),
+                                                    F.lit(10000)).alias("_p")])
     agg = (base.rollup(by)
            .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n"),
                 F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
-                F.min(value).alias("min"), F.max(value).alias("max"), pcts.alias("_p"))
-           .filter((F.col("_gid") == 1) | F.col(by).isNotNull()))
-    names = ["p25", "p50", "p75", "p90", "p95", "p99"]
+                F.min(value).alias("min"), F.max(value).alias("max"), *approx)
+           .filter((F.col("_gid") == 1) | F.col(by).isNotNull())
+           .withColumn("_total", F.col("_gid") == 1))
+    if exact:
+        q = quantiles_by_key_and_total(base, by, value, dict(zip(names, PERCENTILES)))
+        agg = agg.join(q.select(by, "_total", *names),
+                       agg[by].eqNullSafe(q[by]) & (agg["_total"] == q["_total"]), "left"
+                       ).drop(q[by]).drop(q["_total"])
+        pcols = [F.col(nm).cast("double").alias(nm) for nm in names]
+    else:
+        pcols = [F.col("_p")[i].cast("double").alias(nm) for i, nm in enumerate(names)]
     return agg.select(
-        F.when(F.col("_gid") == 0, F.col(by)).alias(by), "n", "mean",
+        F.when(~F.col("_total"), F.col(by)).alias(by), "n", "mean",
         F.when(F.col("n") > 1, F.col("stddev")).alias("stddev"),
-        F.col("min").cast("long").alias("min"), F.col("max").cast("long").alias("max"),
-        *[F.col("_p")[i].cast("double").alias(nm) for i, nm in enumerate(names)])
+        F.col("min").cast("long").alias("min"), F.col("max").cast("long").alias("max"), *pcols)
 
 
 def duration_histogram(clean: DataFrame, bins: int = 50, value: str = "duration_s") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deskpulse import config
 from deskpulse.functions.labels import hours_between
 from deskpulse.functions.neighbours import with_neighbours
+from deskpulse.functions.ordering import grouped_quantiles
 from deskpulse.functions.numeric import pct, quantile
 from deskpulse.operators.measures import _date, opened_between
 
@@ -56,10 +57,16 @@ def episode_stats(gaps: DataFrame, opened: DataFrame, gap_h: float = 0.5,
     nb = with_neighbours(starts.select("ticket_id", "config_item", "opened_at"),
                          ["config_item"], ["opened_at", "ticket_id"], _day_bucket(),
                          prev_cols={"_prev_start": "opened_at"}, next_cols={})
-    between = hours_between("_prev_start", "opened_at")
-    return nb.groupBy("config_item").agg(
-        F.count(F.lit(1)).alias("episodes"),
-        quantile(between, 0.5, exact).alias("mtbf_h"))
+    between = nb.select("config_item", hours_between("_prev_start", "opened_at").alias("_gap"))
+    counts = nb.groupBy("config_item").agg(F.count(F.lit(1)).alias("episodes"))
+    if exact:
+        # One item can hold a large share of all tickets: its median is computed
+        # over range partitions rather than in one task.
+        medians = grouped_quantiles(between, ["config_item"], "_gap", {"mtbf_h": 0.5}).select(
+            "config_item", "mtbf_h")
+    else:
+        medians = between.groupBy("config_item").agg(quantile("_gap", 0.5, exact=False).alias("mtbf_h"))
+    return counts.join(medians, "config_item", "left")
 
 
 def failure_episodes(clean: DataFrame, gap_h: float = 0.5, min_episodes: int = 3,

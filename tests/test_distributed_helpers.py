@@ -38,3 +38,20 @@ def test_neighbours_match_plain_lag_lead_with_hot_key(spark):
     w = Window.partitionBy("item").orderBy("opened_at", "ticket_id")
     want = df.select("ticket_id", F.lag("opened_at").over(w).alias("prev"), F.lead("opened_at").over(w).alias("nxt"))
     assert sorted(got.select("ticket_id", "prev", "nxt").collect()) == sorted(want.collect())
+
+
+def test_grouped_quantiles_match_percentile(spark):
+    from deskpulse.functions.ordering import grouped_quantiles
+    rng = random.Random(3)
+    rows = [("hot" if i % 2 else f"g{i % 7}", float(rng.randint(0, 500))) for i in range(5000)]
+    rows += [("single", 4.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = grouped_quantiles(df, ["g"], "x", {"p50": 0.5, "p90": 0.9}, num_partitions=9)
+    want = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile("x", 0.5).alias("p50"),
+                               F.percentile("x", 0.9).alias("p90"))
+    g = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in got.collect()}
+    w = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in want.collect()}
+    assert g.keys() == w.keys()
+    for k in w:
+        assert g[k][0] == w[k][0]
+        assert abs(g[k][1] - w[k][1]) < 1e-9 and abs(g[k][2] - w[k][2]) < 1e-9
