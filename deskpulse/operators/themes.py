@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deskpulse import config
 from deskpulse.functions.labels import hours_between, is_auto
 from deskpulse.functions.numeric import pct, quantile
+from deskpulse.functions.ordering import grouped_quantiles
 from deskpulse.operators.measures import _date, _ts, opened_between
 
 P2 = "2 - Alta"
@@ -25,16 +26,24 @@ def _saturated(themes) -> F.Column:
     return F.col("theme_cluster").isin(themes) if themes else F.lit(False)
 
 
+def _median_hours(df: DataFrame, key: str, exact: bool) -> DataFrame:
+    """Median resolution hours per key (exact over range partitions, or a sketch)."""
+    hours = df.select(key, hours_between("opened_at", "resolved_at").alias("_h"))
+    if exact:
+        return grouped_quantiles(hours.filter(F.col(key).isNotNull()), [key], "_h",
+                                 {"median_h": 0.5}).select(key, "median_h")
+    return hours.groupBy(key).agg(quantile("_h", 0.5, exact=False).alias("median_h"))
+
+
 def theme_profile(tickets: DataFrame, saturation=(), exact: bool = True) -> DataFrame:
     """Per theme: volume, P2 and child shares, median hours, eligible count, effort."""
     base = tickets.filter(F.col("theme_cluster").isNotNull())
-    hours = hours_between("opened_at", "resolved_at")
     agg = base.groupBy("theme_cluster").agg(
         F.count(F.lit(1)).alias("n"),
         pct(F.count_if(F.col("priority") == P2), F.count(F.lit(1))).alias("p2_pct"),
         pct(F.count_if(F.col("has_parent") == 1), F.count(F.lit(1))).alias("parent_pct"),
-        quantile(hours, 0.5, exact).alias("median_h"),
         F.count_if(F.col("sla_eligible") == "SIM").alias("eligible"))
+    agg = agg.join(_median_hours(base, "theme_cluster", exact), "theme_cluster", "left")
     return agg.select("theme_cluster", F.col("n").cast("long"), "p2_pct", "parent_pct", "median_h",
                       F.col("eligible").cast("long"), (F.col("n") * F.col("median_h")).alias("est_hours"),
                       _saturated(saturation).alias("saturation"))
@@ -42,13 +51,12 @@ def theme_profile(tickets: DataFrame, saturation=(), exact: bool = True) -> Data
 
 def regime_profile(tickets: DataFrame, exact: bool = True) -> DataFrame:
     """Per regime: count, share, P2 and manual shares, median hours, share needing a person."""
-    hours = hours_between("opened_at", "resolved_at")
     agg = tickets.groupBy("regime_name").agg(
         F.count(F.lit(1)).alias("n"),
         pct(F.count_if(F.col("priority") == P2), F.count(F.lit(1))).alias("p2_pct"),
         pct(F.count_if(F.col("opened_by") == config.OPENED_BY_MANUAL), F.count(F.lit(1))).alias("manual_pct"),
-        quantile(hours, 0.5, exact).alias("median_h"),
         pct(F.count_if(~is_auto("status")), F.count(F.lit(1))).alias("human_pct"))
+    agg = agg.join(_median_hours(tickets, "regime_name", exact), "regime_name", "left")
     total = agg.agg(F.sum("n").alias("_all"))
     return agg.crossJoin(total).select(
         "regime_name", F.col("n").cast("long"), pct(F.col("n"), F.col("_all")).alias("share_pct"),
