@@ -101,9 +101,9 @@ def mttr_stats(clean: DataFrame, start=None, end=None, cap_h: float = config.MTT
            .withColumn("_total", F.col("_gid") == 1))
     if exact:
         q = quantiles_by_key_and_total(base.filter(kept), "priority", "hours", {"p50_h": 0.5, "p90_h": 0.9})
-        agg = agg.join(q.select("priority", "_total", "p50_h", "p90_h"),
-                       agg["priority"].eqNullSafe(q["priority"]) & (agg["_total"] == q["_total"]), "left"
-                       ).drop(q["priority"]).drop(q["_total"])
+        q = q.select(F.col("priority").alias("_q_key"), F.col("_total").alias("_q_total"), "p50_h", "p90_h")
+        agg = agg.join(q, F.col("priority").eqNullSafe(F.col("_q_key")) & (F.col("_total") == F.col("_q_total")),
+                       "left").drop("_q_key", "_q_total")
     return agg.select(F.when(~F.col("_total"), F.col("priority")).alias("priority"),
                       F.col("n").cast("long"), "mean_h", "p50_h", "p90_h",
                       F.col("outliers").cast("long"),

@@ -122,9 +122,9 @@ def numeric_summary(clean: DataFrame, value: str = "duration_s", by: str = "prio
            .withColumn("_total", F.col("_gid") == 1))
     if exact:
         q = quantiles_by_key_and_total(base, by, value, dict(zip(names, PERCENTILES)))
-        agg = agg.join(q.select(by, "_total", *names),
-                       agg[by].eqNullSafe(q[by]) & (agg["_total"] == q["_total"]), "left"
-                       ).drop(q[by]).drop(q["_total"])
+        q = q.select(F.col(by).alias("_q_key"), F.col("_total").alias("_q_total"), *names)
+        agg = agg.join(q, F.col(by).eqNullSafe(F.col("_q_key")) & (F.col("_total") == F.col("_q_total")),
+                       "left").drop("_q_key", "_q_total")
         pcols = [F.col(nm).cast("double").alias(nm) for nm in names]
     else:
         pcols = [F.col("_p")[i].cast("double").alias(nm) for i, nm in enumerate(names)]
