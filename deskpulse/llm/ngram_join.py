@@ -220,7 +220,7 @@ def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_bloc
     sets = (info.join(family, "doc_id").groupBy("digest", "family")
             .agg(F.min(F.struct("doc_id", "n_shingles")).alias("_r")).select("family", "_r.*"))
     ends = F.array(*[F.lit(float(end)) for end in LEVELS])
-    level = lambda size: F.size(F.filter(ends, lambda end: end < size))
+    level = lambda size: F.size(F.filter(ends, lambda end: end < size))
     members = sets.withColumn("level", F.explode(F.sequence(
         level(F.ceil(F.col("n_shingles") * percent / 100)), level(F.col("n_shingles")))))
     units = saved(block_pairs(members, ["family", "level"], F.col("doc_id"), max_block)

@@ -32,39 +32,34 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _slices(data: bytes) -> Iterator[bytes]:
-    """Pieces of about ``SLICE_BYTES`` that never cut a word."""
-    start = 0
-    while start < len(data):
-        end = start + SLICE_BYTES
+def hashed_words(data: bytes, prefix: int | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Starts, ends and hashes of the words of UTF-8 ``data``, about ``SLICE_BYTES`` at a time.
+
+    With ``prefix``, the hashes are those of the words' first bytes.
+    """
+    at = 0
+    while at < len(data):
+        end = at + SLICE_BYTES
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        yield data[start:end]
-        start = end
-
-
-def _word_spans(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    raw = np.frombuffer(data, dtype=np.uint8)
-    inside = np.concatenate(([False], ~_SPACE[raw], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return raw, edges[::2], edges[1::2]
+        raw = np.frombuffer(data, dtype=np.uint8, count=min(end, len(data)) - at, offset=at)
+        inside = np.concatenate(([False], ~_SPACE[raw], [False]))
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends = edges[::2], edges[1::2]
+        if len(starts):
+            lengths = np.minimum(ends - starts, prefix or SLICE_BYTES * 2**20)
+            offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
+            within = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
+            letters = _LOWER[raw[np.repeat(starts, lengths) + within]] + np.uint64(1)
+            hashes = np.add.reduceat(letters * _powers(int(lengths.max()))[within], offsets)
+            yield starts + at, ends + at, mix(hashes)
+        at = end
 
 
 def word_hashes(data: bytes, prefix: int | None = None) -> np.ndarray:
     """One hash per word of UTF-8 ``data``, in order; of its first ``prefix`` bytes if given."""
-    out = []
-    for piece in _slices(data):
-        raw, starts, ends = _word_spans(piece)
-        if not len(starts):
-            continue
-        lengths = ends - starts
-        if prefix:
-            lengths = np.minimum(lengths, prefix)
-        offsets = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-        within = np.arange(int(lengths.sum())) - np.repeat(offsets, lengths)
-        letters = _LOWER[raw[np.repeat(starts, lengths) + within]] + np.uint64(1)
-        out.append(np.add.reduceat(letters * _powers(int(lengths.max()))[within], offsets))
-    return mix(np.concatenate(out)) if out else np.zeros(0, dtype=np.uint64)
+    out = [hashes for _, _, hashes in hashed_words(data, prefix)]
+    return np.concatenate(out) if out else np.zeros(0, dtype=np.uint64)
 
 
 def shingle_set(data: bytes, words: int) -> np.ndarray:
