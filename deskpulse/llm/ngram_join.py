@@ -21,7 +21,7 @@ while LEVELS[-1] < 1 << 40:
     LEVELS.append(max(LEVELS[-1] + 1, LEVELS[-1] * 3 // 2))
 #: Rows that may be broadcast; a longer list is joined by a shuffle.
 BROADCAST_ROWS = 500_000
-COLUMN_BLOCK = 4096
+COLUMN_BLOCK, ROW_BLOCK = 1024, 512
 
 
 def levels_of(size: int, percent: int) -> range:
@@ -154,7 +154,8 @@ def overlap_links(grams: list[np.ndarray], percent: int) -> tuple[np.ndarray, np
     Multiplies the document by n-gram incidence matrix with its transpose, one block of
     columns after the other, and adds up the overlap counts. First every document goes
     whose n-grams shared with any other fall short of what its size needs; between the
-    column blocks, every document goes of which no pair can still reach its bound.
+    column blocks, every document goes of which no pair can still reach its bound. Memory holds
+    one block of rows by one of columns, and a bit per pair of documents that may link.
     """
     sizes = np.array([len(g) for g in grams])
     kept = np.arange(len(grams))
@@ -169,39 +170,41 @@ def overlap_links(grams: list[np.ndarray], percent: int) -> tuple[np.ndarray, np
         if len(kept) < 2:
             return kept[:0], np.zeros((0, 0), dtype=bool)
     number = np.cumsum(times > 1) - 1
-    rows, column = np.searchsorted(kept, rows[shared]), number[column[shared]]
+    rows, column, size = np.searchsorted(kept, rows[shared]), number[column[shared]], sizes[kept]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
-    n, size = len(kept), sizes[kept]
-    alive, left = np.arange(n), np.bincount(rows, minlength=n)
-    overlap = np.zeros((n, n), dtype=np.float32)
-    for start in range(0, int(column[-1]) + 1, COLUMN_BLOCK):
-        here = slice(*np.searchsorted(column, [start, start + COLUMN_BLOCK]))
-        place = np.full(n, -1)
-        place[alive] = np.arange(len(alive))
-        use = place[rows[here]] >= 0
-        block = np.zeros((len(alive), COLUMN_BLOCK), dtype=np.float32)
-        block[place[rows[here][use]], column[here][use] - start] = 1
-        overlap += block @ block.T
-        left = left - np.bincount(rows[here], minlength=n)
-        reach = overlap + np.minimum.outer(left[alive], left[alive])
-        possible = _similar(reach, size[alive], percent)
-        np.fill_diagonal(possible, False)
-        stay = possible.any(axis=1)
-        if not stay.all():
-            alive, overlap = alive[stay], overlap[np.ix_(stay, stay)]
-        if not len(alive):
-            break
-    links = _similar(overlap, size[alive], percent)
+    cuts = np.searchsorted(column, np.arange(0, column[-1] + COLUMN_BLOCK + 1, COLUMN_BLOCK))
+    links = np.zeros((len(kept), len(kept)), dtype=bool)
+    for start in range(0, len(kept), ROW_BLOCK):
+        own = np.arange(start, min(start + ROW_BLOCK, len(kept)))
+        links[own] = _row_block(rows, column, cuts, size, own, percent)
     np.fill_diagonal(links, False)
-    return kept[alive], links
+    return kept, links
+
+
+def _row_block(rows: np.ndarray, column: np.ndarray, cuts: np.ndarray, size: np.ndarray, own: np.ndarray,
+               percent: int) -> np.ndarray:
+    """Links of the documents ``own`` with all: incidence entries by column, cut into blocks."""
+    left, others = np.bincount(rows, minlength=len(size)), np.arange(len(size))
+    overlap = np.zeros((len(own), len(size)), dtype=np.float32)
+    for k, (first, last) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        block = np.zeros((len(size), COLUMN_BLOCK), dtype=np.float32)
+        block[rows[first:last], column[first:last] - k * COLUMN_BLOCK] = 1
+        overlap += block[own] @ block[others].T
+        left = left - np.bincount(rows[first:last], minlength=len(size))
+        reach = overlap + np.minimum.outer(left[own], left[others])
+        stay = _similar(reach, size[own], size[others], percent).any(axis=0)
+        others, overlap = others[stay], overlap[:, stay]
+    links = np.zeros((len(own), len(size)), dtype=bool)
+    links[:, others] = _similar(overlap, size[own], size[others], percent)
+    return links
 
 
-def _similar(overlap: np.ndarray, size: np.ndarray, percent: int) -> np.ndarray:
-    return (100 + percent) * overlap.astype(np.int64) >= percent * (size[:, None] + size[None, :])
+def _similar(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    return (100 + percent) * overlap >= percent * (size[:, None] + other[None, :]).astype(np.float64)
 
 
-def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 1024) -> DataFrame:
+def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 8192) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent``/100.
 
     Takes ``doc_id`` and ``text``; returns one row per distinct ``doc_id`` with

@@ -90,7 +90,7 @@ def _utf8(column: pa.Array) -> Iterator[bytes]:
     return (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in column)
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 10_000) -> FactorisationMachine:
+def fit_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> FactorisationMachine:
     """Learn from at most ``sample_rows`` labelled documents outside the held-out fold.
 
     Without labels every text scores one half.

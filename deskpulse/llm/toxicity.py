@@ -155,7 +155,7 @@ def _utf8(column: pa.Array) -> Iterator[bytes]:
     return (t.as_buffer().to_pybytes() if t.is_valid else b"" for t in column)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> LinearClassifier:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> LinearClassifier:
     """Learn the classifier; without any toxic label it finds every text clean.
 
     At most ``sample_rows`` labelled documents outside the held-out fold teach the voters their
