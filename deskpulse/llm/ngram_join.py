@@ -204,7 +204,7 @@ def _similar(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent:
     return (100 + percent) * overlap >= percent * (size[:, None] + other[None, :]).astype(np.float64)
 
 
-def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 8192) -> DataFrame:
+def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 4096) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent``/100.
 
     Takes ``doc_id`` and ``text``; returns one row per distinct ``doc_id`` with
