@@ -54,53 +54,35 @@ def global_running(df: DataFrame, order: list[Column], sums: dict[str, Column] |
     return out
 
 
-def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      num_partitions: int | None = None) -> DataFrame:
-    """Exact quantiles (linear interpolation between closest ranks) per group, distributed.
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles (linear interpolation between closest ranks) per group.
 
-    ``percentile`` merges every distinct value of a group in one task; here rows are
-    range-partitioned on (keys, value), so a large group spans many partitions.
-    Each row's rank inside its group is its local rank plus the count of the
-    group's rows in earlier partitions; only the rows at the needed ranks are then
-    joined back. Returns one row per group with one column per entry of ``probs``.
+    Equal values are counted before the shuffle, so a value that most rows share is one row;
+    a running sum over the counts then gives the ranks. Returns one row per group with its
+    count of values ``n`` and one column per entry of ``probs``. Groups without values are absent.
     """
-    spark = df.sparkSession
-    n_parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ensure_checkpoint_dir(spark)
-    base = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    ranged = (base.repartitionByRange(n_parts, *keys, "_x")
-              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
-    # One row per (partition, group): about partitions + groups rows in total.
-    per_part = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_part", *keys, F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_off"))
-    sizes = per_part.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    local = Window.partitionBy("_part", *keys).orderBy("_x")
-    ranked = (ranged.select("_part", *keys, "_x", F.row_number().over(local).alias("_local"))
-              .join(offsets, ["_part", *keys]).select(*keys, "_x", (F.col("_off") + F.col("_local")).alias("_rank")))
-    targets = sizes.select(*keys, "_n", *[
-        ((F.col("_n") - 1) * F.lit(p)).alias(f"_h_{name}") for name, p in probs.items()])
-    wanted = targets.select(*keys, F.explode(F.array_distinct(F.flatten(F.array(*[
-        F.array(F.floor(F.col(f"_h_{name}")) + 1, F.least(F.floor(F.col(f"_h_{name}")) + 2, F.col("_n")))
-        for name in probs])))).alias("_rank"))
-    picked = ranked.join(wanted, [*keys, "_rank"])
-    values = picked.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_x"))).alias("_v"))
-    out = targets.join(values, keys)
-    cols = []
-    for name in probs:
-        h = F.col(f"_h_{name}")
-        lo = F.element_at(F.col("_v"), (F.floor(h) + 1).cast("long"))
-        hi = F.element_at(F.col("_v"), F.least(F.floor(h) + 2, F.col("_n")).cast("long"))
-        cols.append((lo + (h - F.floor(h)) * (hi - lo)).alias(name))
-    return out.select(*keys, F.col("_n").alias("n"), *cols)
+    counts = (df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
+              .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")))
+    group = Window.partitionBy(*keys)
+    ranked = (counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_n", F.sum("_c").over(group)))
+    at, ranks = [], {}
+    for name, p in probs.items():
+        ranks[name] = (F.col("_n") - 1) * F.lit(p)
+        low = F.floor(ranks[name]) + 1
+        at += [F.min(F.when(F.col("_upto") >= low, F.col("_x"))).alias(f"_lo_{name}"),
+               F.min(F.when(F.col("_upto") >= F.least(low + 1, F.col("_n")), F.col("_x"))).alias(f"_hi_{name}")]
+    found = ranked.groupBy(*keys, "_n").agg(*at)
+    return found.select(*keys, F.col("_n").alias("n"), *[
+        (F.col(f"_lo_{name}") + (rank - F.floor(rank)) * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
+        for name, rank in ranks.items()])
 
 
-def quantiles_by_key_and_total(df: DataFrame, key: str, value: str, probs: dict[str, float],
-                               num_partitions: int | None = None) -> DataFrame:
+def quantiles_by_key_and_total(df: DataFrame, key: str, value: str, probs: dict[str, float]) -> DataFrame:
     """``grouped_quantiles`` per non-null ``key`` plus one row for all rows, whose key
     is null and ``_total`` true."""
-    per_key = grouped_quantiles(df.filter(F.col(key).isNotNull()), [key], value, probs, num_partitions)
-    total = grouped_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs, num_partitions)
+    per_key = grouped_quantiles(df.filter(F.col(key).isNotNull()), [key], value, probs)
+    total = grouped_quantiles(df.withColumn("_all", F.lit(1)), ["_all"], value, probs)
     return (per_key.withColumn("_total", F.lit(False))
             .unionByName(total.drop("_all").withColumn(key, F.lit(None).cast(df.schema[key].dataType))
                          .withColumn("_total", F.lit(True))))

@@ -7,7 +7,7 @@ same on every run and every cluster layout, and need no shuffle or sort.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,32 +54,25 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     return df.join(F.broadcast(weights), label)
 
 
-def cap_values(train: DataFrame, df: DataFrame, column: str, k: int,
-               others: str = config.OTHERS) -> DataFrame:
-    """Replace values of ``column`` outside the ``k`` most frequent in ``train`` by OUTROS.
+def encoder_pipeline(categorical: list[str], numeric: list[str], output: str = "features",
+                     by_mean: tuple[str, ...] = (), target: str = "binary") -> Pipeline:
+    """Index and one-hot encode categories (unseen values get their own slot, so they
+    encode as all zeros in the known slots) and assemble them with numeric columns.
 
-    The kept list has at most ``k`` rows, so it is broadcast.
+    Categories in ``by_mean`` have very many values. Each value is encoded as the training
+    rows' smoothed mean of ``label``, so that rare values keep a number of their own.
     """
-    keep = (train.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).filter(F.col(column).isNotNull())
-            .orderBy(F.col("_n").desc(), F.col(column).asc()).limit(k)
-            .select(F.col(column).alias("_keep")))
-    return (df.join(F.broadcast(keep), F.col(column) == F.col("_keep"), "left")
-            .withColumn(column, F.when(F.col("_keep").isNotNull(), F.col(column)).otherwise(F.lit(others)))
-            .drop("_keep"))
-
-
-def encoder_pipeline(categorical: list[str], numeric: list[str], output: str = "features") -> Pipeline:
-    """Index and one-hot encode categories (unseen values get their own slot, so they
-    encode as all zeros in the known slots) and assemble them with numeric columns."""
-    stages = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                                    stringOrderType="frequencyDesc"))
-    if categorical:
-        stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical],
-                                    outputCols=[f"{c}__vec" for c in categorical],
+    one_hot = [c for c in categorical if c not in by_mean]
+    means = [c for c in categorical if c in by_mean]
+    stages = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="frequencyDesc")
+              for c in categorical]
+    if one_hot:
+        stages.append(OneHotEncoder(inputCols=[f"{c}__idx" for c in one_hot], outputCols=[f"{c}__vec" for c in one_hot],
                                     handleInvalid="keep", dropLast=True))
-    stages.append(VectorAssembler(inputCols=[f"{c}__vec" for c in categorical] + numeric,
+    if means:
+        stages.append(TargetEncoder(inputCols=[f"{c}__idx" for c in means], outputCols=[f"{c}__mean" for c in means],
+                                    labelCol="label", targetType=target, handleInvalid="keep", smoothing=20.0))
+    stages.append(VectorAssembler(inputCols=[f"{c}__vec" for c in one_hot] + [f"{c}__mean" for c in means] + numeric,
                                   outputCol=output, handleInvalid="keep"))
     return Pipeline(stages=stages)
 

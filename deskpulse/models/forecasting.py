@@ -223,15 +223,12 @@ def bottom_up_comparison(clean: DataFrame, segments: DataFrame, share: float = 0
                          start=config.SERIES_START) -> DataFrame:
     """MAE of summed segment forecasts against one global forecast on the days both cover.
 
-    ``segments`` maps ticket_id to a segment name.
+    ``segments`` maps ticket_id to a segment name. A segment without a row on a day adds 0 to it.
     """
     seg_clean = clean.join(segments.select("ticket_id", "segment"), "ticket_id")
     parts = holdout_predictions(seg_clean, ["segment"], share, start)
     summed = parts.groupBy("horizon", "day").agg(F.sum("ridge").alias("bottom_up"),
-                                                 F.sum("actual").alias("actual"),
-                                                 F.count(F.lit(1)).alias("_parts"))
-    n_seg = segments.select("segment").distinct().agg(F.count(F.lit(1)).alias("_segs"))
-    summed = summed.crossJoin(n_seg).filter(F.col("_parts") == F.col("_segs"))
+                                                 F.sum("actual").alias("actual"))
     glob = holdout_predictions(seg_clean, None, share, start).select(
         "horizon", "day", F.col("ridge").alias("global"), F.col("actual").alias("_ga"))
     both = summed.join(glob, ["horizon", "day"])

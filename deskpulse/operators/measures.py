@@ -86,19 +86,16 @@ def mttr_stats(clean: DataFrame, start=None, end=None, cap_h: float = config.MTT
                target_h: float = config.MTTR_TARGET_HOURS, exact: bool = True) -> DataFrame:
     """n, mean, median and p90 of resolution hours with outliers dropped, overall and per priority.
 
-    Counts and means come from one rollup; exact percentiles are computed over
-    range partitions so a priority holding most tickets is not merged in one task.
+    Exact percentiles are read off the counts per distinct value.
     """
     base = resolved_base(clean, start, end).filter(F.col("hours") > 0)
     kept = F.col("hours") <= cap_h
     h = F.when(kept, F.col("hours"))
-    agg = (base.rollup("priority")
-           .agg(F.grouping_id().alias("_gid"),
-                F.count(h).alias("n"), F.avg(h).alias("mean_h"),
-                F.count_if(~kept).alias("outliers"),
-                *([] if exact else [quantile(h, 0.5, False).alias("p50_h"), quantile(h, 0.9, False).alias("p90_h")]))
-           .filter((F.col("_gid") == 1) | F.col("priority").isNotNull())
-           .withColumn("_total", F.col("_gid") == 1))
+    stats = [F.count(h).alias("n"), F.avg(h).alias("mean_h"), F.count_if(~kept).alias("outliers"),
+             *([] if exact else [quantile(h, 0.5, False).alias("p50_h"), quantile(h, 0.9, False).alias("p90_h")])]
+    # The overall row is an aggregate without keys, so it is there for an empty window too.
+    agg = (base.filter(F.col("priority").isNotNull()).groupBy("priority").agg(*stats).withColumn("_total", F.lit(False))
+           .unionByName(base.agg(*stats).withColumns({"priority": F.lit(None).cast("string"), "_total": F.lit(True)})))
     if exact:
         q = quantiles_by_key_and_total(base.filter(kept), "priority", "hours", {"p50_h": 0.5, "p90_h": 0.9})
         q = q.select(F.col("priority").alias("_q_key"), F.col("_total").alias("_q_total"), "p50_h", "p90_h")

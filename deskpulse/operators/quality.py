@@ -147,7 +147,7 @@ def duration_histogram(clean: DataFrame, bins: int = 50, value: str = "duration_
     binned = (scaled.join(F.broadcast(ranges), "scale")
               .select("scale", F.when(width > 0, F.least(
                   F.floor((F.col("x") - F.col("x_min")) / width).cast("int") + 1, F.lit(bins)))
-                  .otherwise(F.lit(1)).alias("bin"))
+                  .otherwise(F.lit(bins)).alias("bin"))
               .groupBy("scale", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = ranges.select("scale", "x_min", "x_max",
                          F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

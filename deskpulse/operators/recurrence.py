@@ -145,7 +145,8 @@ def item_failure_calendar(clean: DataFrame, ref=config.DEFAULT_REF, days: int =
 def weekly_repeat_rate(clean: DataFrame, ref=config.DEFAULT_REF, weeks_days: int = 84,
                        repeat_h: float = 168.0) -> DataFrame:
     """Per Monday week of the last 84 days: % of tickets whose item opened another ticket
-    in the previous 168 h, for all tickets and for human-opened ones."""
+    in the previous 168 h, for all tickets and for human-opened ones. The first and last
+    week may be partial; they count their days within the window."""
     ref = _date(ref)
     gaps = recurrence_gaps(clean).select("ticket_id", "gap_prev_h")
     recent = clean.filter(opened_between(ref - dt.timedelta(days=weeks_days - 1),
@@ -154,8 +155,6 @@ def weekly_repeat_rate(clean: DataFrame, ref=config.DEFAULT_REF, weeks_days: int
         F.to_date(F.date_trunc("week", "opened_at")).alias("week"),
         F.coalesce(F.col("gap_prev_h") <= repeat_h, F.lit(False)).alias("rep"),
         (F.col("opened_by") == config.OPENED_BY_MANUAL).alias("human"))
-    # Weeks whose Monday lies inside the window: 12 full-length weeks for 84 days.
-    base = base.filter(F.col("week") >= F.lit(ref - dt.timedelta(days=weeks_days - 1)))
     return base.groupBy("week").agg(
         F.count(F.lit(1)).cast("long").alias("n"),
         pct(F.count_if("rep"), F.count(F.lit(1))).alias("repeat_pct"),

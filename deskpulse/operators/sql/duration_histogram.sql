@@ -6,7 +6,7 @@ base AS (
 r AS (SELECT scale, min(x) AS mn, max(x) AS mx FROM base GROUP BY scale),
 b AS (
   SELECT base.scale, CASE WHEN mx - mn > 0
-           THEN least(CAST(floor((x - mn) / ((mx - mn) / 50.0)) AS INTEGER) + 1, 50) ELSE 1 END AS bin
+           THEN least(CAST(floor((x - mn) / ((mx - mn) / 50.0)) AS INTEGER) + 1, 50) ELSE 50 END AS bin
   FROM base JOIN r USING (scale)
 ),
 cnt AS (SELECT scale, bin, count(*) AS c FROM b GROUP BY ALL),

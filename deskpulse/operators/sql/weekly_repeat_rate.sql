@@ -5,4 +5,4 @@ b AS (SELECT CAST(date_trunc('week', opened_at) AS DATE) AS week, coalesce(gap_p
 SELECT week, CAST(count(*) AS BIGINT) AS n, 100.0 * count(*) FILTER (WHERE rep) / count(*) AS repeat_pct,
        CAST(count(*) FILTER (WHERE human) AS BIGINT) AS human_n,
        CASE WHEN count(*) FILTER (WHERE human) > 0 THEN 100.0 * count(*) FILTER (WHERE rep AND human) / count(*) FILTER (WHERE human) END AS human_repeat_pct
-FROM b WHERE week >= DATE '2025-09-17' GROUP BY week
+FROM b GROUP BY week

@@ -83,8 +83,7 @@ def monthly_trend(clean: DataFrame, dim: str = "product", priorities: list[str]
     # At most one row per calendar month: bounded by the span of the data.
     recent = (counts.select("month").distinct().orderBy(F.col("month").desc()).limit(months)
               .withColumn("_idx", F.row_number().over(Window.orderBy(F.col("month").desc()))))
-    in_window = counts.join(F.broadcast(recent.select("month")), "month", "left_semi")
-    top_values = (in_window.groupBy("value").agg(F.sum("tickets").alias("_t"))
+    top_values = (counts.groupBy("value").agg(F.sum("tickets").alias("_t"))
                   .orderBy(F.col("_t").desc(), F.col("value").asc()).limit(top).select("value"))
     grid = top_values.crossJoin(F.broadcast(recent))  # top x months, both bounded by parameters
     filled = (grid.join(counts, ["value", "month"], "left")

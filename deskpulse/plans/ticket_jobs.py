@@ -7,7 +7,6 @@ which are the dashboard defaults (as-of date, windows, top-k sizes).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +18,13 @@ from deskpulse.plans.pipelines import output_root
 from deskpulse.sources.tables import read_incidents, read_table
 
 
-_CLEAN_CACHE: dict[tuple[str, str], DataFrame] = {}
-
-
 def clean_table(spark: SparkSession, tables: str) -> DataFrame:
-    """The clean ticket table derived from the raw incidents in ``tables``.
+    """The clean ticket table derived from the raw incidents in ``tables``, as a lazy plan.
 
-    Most jobs start from it, so it is persisted (memory, spilling to disk) once
-    per session and folder and reused; lost blocks are recomputed from lineage.
+    Every use reads the tables as they are then. A caller that uses it several times may
+    persist it and release it again.
     """
-    key = (spark.sparkContext.applicationId, tables.rstrip("/"))
-    cached = _CLEAN_CACHE.get(key)
-    if cached is None:
-        cached = cleaning.clean_tickets(read_incidents(spark, tables)).persist(StorageLevel.MEMORY_AND_DISK)
-        _CLEAN_CACHE[key] = cached
-    return cached
+    return cleaning.clean_tickets(read_incidents(spark, tables))
 
 
 def _output(spark: SparkSession, tables: str, name: str) -> str:

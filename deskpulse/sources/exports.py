@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from deskpulse.sources.tables import RAW_TICKET_FIELDS
 
-# A ';' that is followed by an even number of double quotes lies outside quotes.
-_SPLIT_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its ';': quotes are counted from the left, and one left open reaches to the end.
+_QUOTED_FIELD = ';((?:[^";]++|"[^"]*+(?:"|$))*+)'
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _WHOLE_NUMBER = r"^-?\d+$"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -40,7 +40,7 @@ def parse_whole_number(text: Column) -> Column:
 
 def _fields(lines: DataFrame) -> DataFrame:
     body = F.regexp_replace(F.col("line"), r"\r$", "")
-    parts = F.when(body.contains('"'), F.split(body, _SPLIT_OUTSIDE_QUOTES, -1)) \
+    parts = F.when(body.contains('"'), F.regexp_extract_all(F.concat(F.lit(";"), body), F.lit(_QUOTED_FIELD), F.lit(1))) \
         .otherwise(F.split(body, ";", -1))
     return (lines.filter(F.col("line_no") > 1)  # line 1 of every file is its header
             .select("file_name", "line_no", "line", parts.alias("_f")))

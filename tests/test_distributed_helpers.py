@@ -46,7 +46,7 @@ def test_grouped_quantiles_match_percentile(spark):
     rows = [("hot" if i % 2 else f"g{i % 7}", float(rng.randint(0, 500))) for i in range(5000)]
     rows += [("single", 4.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = grouped_quantiles(df, ["g"], "x", {"p50": 0.5, "p90": 0.9}, num_partitions=9)
+    got = grouped_quantiles(df, ["g"], "x", {"p50": 0.5, "p90": 0.9})
     want = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.percentile("x", 0.5).alias("p50"),
                                F.percentile("x", 0.9).alias("p90"))
     g = {r["g"]: (r["n"], r["p50"], r["p90"]) for r in got.collect()}
