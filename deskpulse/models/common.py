@@ -7,7 +7,7 @@ same on every run and every cluster layout, and need no shuffle or sort.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +72,10 @@ def encoder_pipeline(categorical: list[str], numeric: list[str], output: str = "
     if means:
         stages.append(TargetEncoder(inputCols=[f"{c}__idx" for c in means], outputCols=[f"{c}__mean" for c in means],
                                     labelCol="label", targetType=target, handleInvalid="keep", smoothing=20.0))
-    stages.append(VectorAssembler(inputCols=[f"{c}__vec" for c in one_hot] + [f"{c}__mean" for c in means] + numeric,
+        # The means keep the categories' metadata, by which trees would take them for categories.
+        plain = ", ".join(f"{c}__mean + 0.0D AS {c}__number" for c in means)
+        stages.append(SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"))
+    stages.append(VectorAssembler(inputCols=[f"{c}__vec" for c in one_hot] + [f"{c}__number" for c in means] + numeric,
                                   outputCol=output, handleInvalid="keep"))
     return Pipeline(stages=stages)
 
