@@ -22,6 +22,7 @@ while LEVELS[-1] < 1 << 40:
 #: Rows that may be broadcast; a longer list is joined by a shuffle.
 BROADCAST_ROWS = 500_000
 COLUMN_BLOCK, ROW_BLOCK = 1024, 512
+NOBODY = np.iinfo(np.int64).min
 
 
 def levels_of(size: int, percent: int) -> range:
@@ -148,6 +149,61 @@ def _rows(names: dict[str, pa.DataType] = _SENT, **columns) -> pa.RecordBatch:
         else pa.nulls(n, kind) for c, kind in names.items()], list(names))
 
 
+def _runs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and owners in the order of the keys, where each key starts, and whether it has company."""
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], owners[order]
+    first = np.concatenate(([True], keys[1:] != keys[:-1]))
+    return keys, owners, first, np.bincount(np.cumsum(first) - 1)[np.cumsum(first) - 1] > 1
+
+
+def shared_grams(texts: DataFrame, words: int) -> DataFrame:
+    """How many n-grams of each ``doc_id`` occur in another document of its ``family``.
+
+    A task settles the n-grams that it finds twice and sends one entry for them without an
+    owner, so a very common n-gram costs an entry per task.
+    """
+    n = partitions(texts)
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 1000):
+                batch = whole.slice(k, 1000)
+                own = np.array(batch["family"].to_pylist(), dtype=np.int64).astype(np.uint64)
+                grams = [mix(shingle_set(t.as_buffer().to_pybytes() if t.is_valid else b"", words) ^ f)
+                         for t, f in zip(batch["text"], mix(own), strict=True)]
+                ids = np.repeat(batch["doc_id"].to_numpy(), [len(g) for g in grams])
+                if not len(ids):
+                    continue
+                keys, owners, first, common = _runs(np.concatenate(grams), ids)
+                settled, times = np.unique(owners[common], return_counts=True)
+                yield _rows(part=settled % n, doc_id=settled, n_shingles=times)
+                keys, owners = keys[first], np.where(common, NOBODY, owners)[first]
+                part = (keys % np.uint64(n)).astype(np.int64)
+                order = np.lexsort((owners, part))
+                keys, owners, cuts = keys[order], owners[order], np.searchsorted(part[order], np.arange(n + 1))
+                full = [p for p in range(n) if cuts[p] < cuts[p + 1]]
+                yield _rows(part=full, keys=[keys[cuts[p]:cuts[p + 1]].tobytes() for p in full],
+                            owners=[owners[cuts[p]:cuts[p + 1]].tobytes() for p in full])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        for batch in batches:
+            came = batch["keys"].is_valid()
+            for row in batch.filter(came).select(["keys", "owners"]).to_pylist():
+                keys.append(np.frombuffer(row["keys"], dtype=np.uint64))
+                owners.append(np.frombuffer(row["owners"], dtype=np.int64))
+            rest = batch.filter(pa.compute.invert(came))
+            yield pa.RecordBatch.from_arrays([rest["doc_id"], rest["n_shingles"]], ["doc_id", "shared"])
+        if sum(map(len, keys)):
+            _, ids, _, common = _runs(np.concatenate(keys), np.concatenate(owners))
+            ids, times = np.unique(ids[common & (ids != NOBODY)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(times)], ["doc_id", "shared"])
+
+    return (texts.mapInArrow(sent, _SENT_DDL).repartition(n, "part").mapInArrow(counted, "doc_id long, shared long")
+            .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+
+
 def overlap_links(grams: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows that can link at all, and the link matrix between them.
 
@@ -204,7 +260,13 @@ def _similar(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent:
     return (100 + percent) * overlap >= percent * (size[:, None] + other[None, :]).astype(np.float64)
 
 
-def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 4096) -> DataFrame:
+def _with_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of ``chosen`` with their ``text``; few are broadcast, so that texts stay where they are."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, "doc_id")
+
+
+def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 2048) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent``/100.
 
     Takes ``doc_id`` and ``text``; returns one row per distinct ``doc_id`` with
@@ -215,8 +277,9 @@ def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_bloc
     rows without ``doc_id`` are left out. Other columns are ignored.
 
     Documents with equal sets stand as one. Those that agree on a whole block of n-gram
-    columns, as all links must, form families; the incidence product runs inside a family,
-    for documents of matching size, in blocks of at most twice ``max_block`` documents.
+    columns, as all links must, form families. A document leaves its family if too few of its
+    n-grams occur in another one there. The incidence product then runs inside a family, for
+    documents of matching size, in blocks of at most twice ``max_block`` documents.
     """
     info, near = candidate_groups(documents, words, percent)
     family = saved(connected_components(near).toDF("doc_id", "family"))
@@ -224,12 +287,15 @@ def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_bloc
             .agg(F.min(F.struct("doc_id", "n_shingles")).alias("_r")).select("family", "_r.*"))
     ends = F.array(*[F.lit(float(end)) for end in LEVELS])
     level = lambda size: F.size(F.filter(ends, lambda end: end < size))
+    families = sets.groupBy("family").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    sets = saved(sets.join(families, "family").drop("_n"))
+    possible = shared_grams(_with_texts(documents, sets.select("doc_id", "family")), words)
+    sets = sets.join(possible, "doc_id").filter(100 * F.col("shared") >= percent * F.col("n_shingles"))
     members = sets.withColumn("level", F.explode(F.sequence(
         level(F.ceil(F.col("n_shingles") * percent / 100)), level(F.col("n_shingles")))))
     units = saved(block_pairs(members, ["family", "level"], F.col("doc_id"), max_block)
                   .groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(F.broadcast(units) if units.count() <= BROADCAST_ROWS else units, "doc_id")
+    texts = _with_texts(documents, units)
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
