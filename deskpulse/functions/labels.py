@@ -48,15 +48,6 @@ def shift_of(ts: str | Column, shifts=config.SHIFTS) -> Column:
     return F.when(col_(ts).isNotNull(), expr)
 
 
-def shift_start_hour(shift: str | Column, shifts=config.SHIFTS) -> Column:
-    s = col_(shift)
-    expr = None
-    for name, start in shifts:
-        expr = (F.when(s == name, F.lit(start)) if expr is None
-                else expr.when(s == name, F.lit(start)))
-    return expr
-
-
 def shift_order(shift: str | Column, shifts=config.SHIFTS) -> Column:
     """Ordinal of a shift name (0 for the first shift of the day)."""
     s = col_(shift)
@@ -112,12 +103,6 @@ def is_closed_status(status: str | Column) -> Column:
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
-    """Exact hours from start to end (microsecond precision), as a double."""
-    seconds = (F.unix_micros(F.to_timestamp(col_(end)))
-               - F.unix_micros(F.to_timestamp(col_(start)))) / F.lit(1_000_000.0)
-    return seconds / F.lit(3600.0)
-
-
-def epoch_seconds(ts: str | Column) -> Column:
-    """Seconds since the epoch of a wall-clock timestamp, as a double."""
-    return F.unix_micros(F.to_timestamp(col_(ts))) / F.lit(1_000_000.0)
+    """Exact hours of wall time from start to end, as a double, in any session time zone."""
+    between = col_(end).cast("timestamp_ntz") - col_(start).cast("timestamp_ntz")
+    return between.cast("interval second").cast("decimal(24,6)").cast("double") / F.lit(3600.0)

@@ -424,7 +424,3 @@ def cap_categories(clean: DataFrame, caps: dict[str, int] | None = None,
     out = out.withColumn("priority", F.when(F.col("priority") == "1 - Crítica", F.lit("2 - Alta"))
                          .otherwise(F.col("priority")))
     return out
-
-
-def with_features(clean: DataFrame) -> DataFrame:
-    return with_ticket_features(clean)

@@ -190,7 +190,3 @@ def correlation_matrix(df: DataFrame, variables=CORRELATION_VARIABLES) -> DataFr
                                  F.col(f"n__{x}__{y}").cast("long").alias("n"),
                                  F.when(ok, r).cast("double").alias("r")))
     return one.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

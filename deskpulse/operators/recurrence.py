@@ -7,6 +7,7 @@ All per-item sequences go through ``with_neighbours``, which windows per
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from deskpulse.functions.labels import hours_between
 from deskpulse.functions.neighbours import with_neighbours
 from deskpulse.functions.ordering import grouped_quantiles
 from deskpulse.functions.numeric import pct, quantile
-from deskpulse.operators.measures import _date, opened_between
+from deskpulse.operators.measures import _date, _ts, opened_between
 
 
 
@@ -30,11 +31,13 @@ def real_items(clean: DataFrame) -> DataFrame:
     return clean.filter(F.trim(F.col("config_item")) != config.NO_CONFIG_ITEM)
 
 
-def recurrence_gaps(clean: DataFrame, relapse_h: float = 24.0) -> DataFrame:
+def recurrence_gaps(clean: DataFrame, relapse_h: float = 24.0, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per item in opening order: hours since the previous opening, hours from this
     ticket's resolution to the next opening, and the relapse flag (next opening
-    within [0, 24] h of resolution)."""
-    base = real_items(clean).select("ticket_id", "config_item", "opened_at", "resolved_at")
+    within [0, 24] h of resolution). ``keep`` names ticket columns to carry along, which
+    saves joining the result to the tickets again."""
+    base = real_items(clean).select("ticket_id", "config_item", "opened_at", "resolved_at",
+                                    *[c for c in keep if c != "opened_at"])
     nb = with_neighbours(base, ["config_item"], ["opened_at", "ticket_id"], _day_bucket(),
                          prev_cols={"_prev_open": "opened_at"},
                          next_cols={"_next_open": "opened_at"})
@@ -42,18 +45,16 @@ def recurrence_gaps(clean: DataFrame, relapse_h: float = 24.0) -> DataFrame:
     return nb.select("ticket_id", "config_item",
                      hours_between("_prev_open", "opened_at").alias("gap_prev_h"),
                      to_next.alias("to_next_h"),
-                     F.coalesce((to_next >= 0) & (to_next <= relapse_h), F.lit(False)).alias("relapse"))
+                     F.coalesce((to_next >= 0) & (to_next <= relapse_h), F.lit(False)).alias("relapse"), *keep)
 
 
-def episode_stats(gaps: DataFrame, opened: DataFrame, gap_h: float = 0.5,
-                  exact: bool = True) -> DataFrame:
+def episode_stats(gaps: DataFrame, gap_h: float = 0.5, exact: bool = True) -> DataFrame:
     """Per item: number of failure episodes and median hours between episode starts.
 
     A ticket starts an episode when it is the item's first or its gap exceeds
-    ``gap_h``. ``opened`` supplies ticket_id -> opened_at.
+    ``gap_h``. ``gaps`` carries ``opened_at``.
     """
-    starts = (gaps.filter(F.col("gap_prev_h").isNull() | (F.col("gap_prev_h") > gap_h))
-              .join(opened.select("ticket_id", "opened_at"), "ticket_id"))
+    starts = gaps.filter(F.col("gap_prev_h").isNull() | (F.col("gap_prev_h") > gap_h))
     nb = with_neighbours(starts.select("ticket_id", "config_item", "opened_at"),
                          ["config_item"], ["opened_at", "ticket_id"], _day_bucket(),
                          prev_cols={"_prev_start": "opened_at"}, next_cols={})
@@ -72,8 +73,8 @@ def episode_stats(gaps: DataFrame, opened: DataFrame, gap_h: float = 0.5,
 def failure_episodes(clean: DataFrame, gap_h: float = 0.5, min_episodes: int = 3,
                      k: int = 10) -> DataFrame:
     """Items with at least 3 failure episodes and the lowest median time between them."""
-    gaps = recurrence_gaps(clean)
-    stats = episode_stats(gaps, clean, gap_h).filter(F.col("episodes") >= min_episodes)
+    gaps = recurrence_gaps(clean, keep=("opened_at",))
+    stats = episode_stats(gaps, gap_h).filter(F.col("episodes") >= min_episodes)
     top = stats.orderBy(F.col("mtbf_h").asc_nulls_last(), F.col("config_item").asc()).limit(k)
     w = Window.orderBy(F.col("mtbf_h").asc_nulls_last(), F.col("config_item").asc())
     return top.select("config_item", F.col("episodes").cast("long"), "mtbf_h",
@@ -92,21 +93,21 @@ def repeat_offenders(clean: DataFrame, ref=config.DEFAULT_REF, days: int = 30, k
     """Top items of the last 30 days: tickets, active days, relapses, modal product and
     team, and MTBF over the window's own episodes."""
     ref = _date(ref)
-    gaps = recurrence_gaps(clean)
-    window = clean.filter(opened_between(ref - dt.timedelta(days=days - 1), ref + dt.timedelta(days=1)))
-    recent = real_items(window)
-    joined = recent.join(gaps.select("ticket_id", "relapse"), "ticket_id")
-    agg = joined.groupBy("config_item").agg(
+    first, end = ref - dt.timedelta(days=days - 1), ref + dt.timedelta(days=1)
+    # A relapse depends on later openings alone, so tickets before the window are not needed.
+    gaps = recurrence_gaps(clean.filter(F.col("opened_at") >= _ts(first)), keep=("opened_at",)).filter(
+        opened_between(first, end))
+    agg = gaps.groupBy("config_item").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_distinct(F.to_date("opened_at")).alias("days"),
         F.count_if("relapse").alias("relapses"))
     top = agg.orderBy(F.col("tickets").desc(), F.col("config_item").asc()).limit(k)
     top_items = top.select("config_item")
-    scoped = recent.join(F.broadcast(top_items), "config_item", "left_semi")
+    scoped = real_items(clean.filter(opened_between(first, end))).join(
+        F.broadcast(top_items), "config_item", "left_semi")
     products = _mode(scoped, "config_item", "product", "top_product")
     teams = _mode(scoped, "config_item", "team", "top_team")
-    window_gaps = recurrence_gaps(scoped)
-    mtbf = episode_stats(window_gaps, scoped, gap_h).select(
+    mtbf = episode_stats(gaps.join(F.broadcast(top_items), "config_item", "left_semi"), gap_h).select(
         "config_item", F.when(F.col("episodes") >= 2, F.col("mtbf_h")).alias("mtbf_h"))
     return (top.join(products, "config_item", "left").join(teams, "config_item", "left")
             .join(mtbf, "config_item", "left")
@@ -116,10 +117,8 @@ def repeat_offenders(clean: DataFrame, ref=config.DEFAULT_REF, days: int = 30, k
 
 def relapse_by_team(clean: DataFrame, min_tickets: int = 10) -> DataFrame:
     """Relapse % of human-handled resolved tickets per team (teams with at least 10)."""
-    gaps = recurrence_gaps(clean).select("ticket_id", "relapse")
-    base = (clean.filter((F.col("opened_by") == config.OPENED_BY_MANUAL)
-                         & (F.col("has_resolution") == 1) & F.col("team").isNotNull())
-            .join(gaps, "ticket_id"))
+    base = recurrence_gaps(clean, keep=("opened_by", "has_resolution", "team")).filter(
+        (F.col("opened_by") == config.OPENED_BY_MANUAL) & (F.col("has_resolution") == 1) & F.col("team").isNotNull())
     return (base.groupBy("team").agg(F.count(F.lit(1)).alias("n"),
                                      F.count_if("relapse").alias("_r"))
             .filter(F.col("n") >= min_tickets)
@@ -148,10 +147,10 @@ def weekly_repeat_rate(clean: DataFrame, ref=config.DEFAULT_REF, weeks_days: int
     in the previous 168 h, for all tickets and for human-opened ones. The first and last
     week may be partial; they count their days within the window."""
     ref = _date(ref)
-    gaps = recurrence_gaps(clean).select("ticket_id", "gap_prev_h")
-    recent = clean.filter(opened_between(ref - dt.timedelta(days=weeks_days - 1),
-                                         ref + dt.timedelta(days=1)))
-    base = real_items(recent).join(gaps, "ticket_id").select(
+    first, end = ref - dt.timedelta(days=weeks_days - 1), ref + dt.timedelta(days=1)
+    # An earlier opening counts only within repeat_h, so the tickets before that are not needed.
+    needed = clean.filter(opened_between(first - dt.timedelta(days=math.ceil(repeat_h / 24)), end))
+    base = recurrence_gaps(needed, keep=("opened_at", "opened_by")).filter(opened_between(first, end)).select(
         F.to_date(F.date_trunc("week", "opened_at")).alias("week"),
         F.coalesce(F.col("gap_prev_h") <= repeat_h, F.lit(False)).alias("rep"),
         (F.col("opened_by") == config.OPENED_BY_MANUAL).alias("human"))

@@ -59,6 +59,15 @@ labels AS (
   LEFT JOIN label_rows t ON t.ticket_id = c.ticket_id AND t.kind = 'theme' AND t._rn = 1
 )"""
 
+# Clean tickets with their latest theme label, whether or not they have a regime label.
+THEMED_CTE = """
+themed AS (
+  SELECT c.*, t.cluster AS theme_cluster FROM clean c JOIN (
+    SELECT trim(ticket_id) AS ticket_id, cluster,
+           row_number() OVER (PARTITION BY trim(ticket_id) ORDER BY run_ts DESC, cluster) AS _rn
+    FROM ticket_clusters WHERE kind = 'theme') t ON t.ticket_id = c.ticket_id AND t._rn = 1
+)"""
+
 # Per configuration item in opening order: previous opening and next opening.
 GAPS_CTE = """
 gaps AS (
@@ -76,6 +85,7 @@ SNIPPETS = {
     "LATEST_FORECASTS": LATEST_FORECASTS_CTE,
     "LATEST_DURATIONS": LATEST_DURATIONS_CTE,
     "LABELS": LABELS_CTE,
+    "THEMED": THEMED_CTE,
     "GAPS": GAPS_CTE,
 }
 

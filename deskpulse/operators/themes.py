@@ -11,6 +11,7 @@ from deskpulse import config
 from deskpulse.functions.labels import hours_between, is_auto
 from deskpulse.functions.numeric import pct, quantile
 from deskpulse.functions.ordering import grouped_quantiles
+from deskpulse.operators.cleaning import latest_rows
 from deskpulse.operators.measures import _date, _ts, opened_between
 
 P2 = "2 - Alta"
@@ -21,6 +22,44 @@ def labelled_tickets(clean: DataFrame, labelled: DataFrame) -> DataFrame:
     return clean.join(labelled, "ticket_id")
 
 
+def themed_tickets(clean: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Clean tickets with the ``theme_cluster`` of their latest theme label; no regime label is needed."""
+    labels = clusters.filter("kind = 'theme'").withColumn("ticket_id", F.trim("ticket_id"))
+    latest = latest_rows(labels, ["ticket_id"], [F.col("run_ts").desc(), F.col("cluster").asc()])
+    return clean.join(latest.select("ticket_id", F.col("cluster").cast("long").alias("theme_cluster")), "ticket_id")
+
+
+def sla_by_theme(tickets: DataFrame, min_eligible: int = 10) -> DataFrame:
+    """Percent of eligible tickets breached, for themes with at least ``min_eligible`` of them."""
+    return (tickets.filter("sla_eligible = 'SIM'").groupBy("theme_cluster")
+            .agg(F.count(F.lit(1)).alias("eligible"), F.count_if(F.col("sla_state") == "SIM").alias("breached"))
+            .filter(F.col("eligible") >= min_eligible)
+            .withColumn("breach_pct", pct(F.col("breached"), F.col("eligible"))))
+
+
+def theme_monthly_trend(tickets: DataFrame, months: int = 8, prior: int = 3) -> DataFrame:
+    """Tickets per theme in the last ``months`` months with any, zeros included.
+
+    Rows of the last month compare it with the mean of the ``prior`` months before, if that
+    many are there: themes that rise are emerging.
+    """
+    counts = tickets.groupBy("theme_cluster", F.trunc(F.to_date("opened_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("tickets"))
+    # One row per calendar month, then at most ``months`` rows.
+    recent = (counts.select("month").distinct().orderBy(F.col("month").desc()).limit(months)
+              .withColumn("_age", F.row_number().over(Window.orderBy(F.col("month").desc())) - 1))
+    grid = counts.select("theme_cluster").distinct().crossJoin(F.broadcast(recent))
+    filled = grid.join(counts, ["theme_cluster", "month"], "left").fillna({"tickets": 0})
+    before = F.when(F.col("_age").between(1, prior), F.col("tickets"))
+    per_theme = Window.partitionBy("theme_cluster")
+    mean = F.when((F.col("_age") == 0) & (F.count(before).over(per_theme) == prior),
+                  F.round(F.avg(before).over(per_theme), 1))
+    return (filled.withColumn("prior_mean", mean)
+            .select("theme_cluster", "month", "tickets", "prior_mean",
+                    F.when(F.col("prior_mean") != 0, pct(F.col("tickets") - F.col("prior_mean"), F.col("prior_mean")))
+                    .alias("change_pct")))
+
+
 def _saturated(themes) -> F.Column:
     themes = list(themes or [])
     return F.col("theme_cluster").isin(themes) if themes else F.lit(False)

@@ -7,6 +7,7 @@ which also cuts the lineage between steps.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable
 
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from deskpulse.operators import cleaning, marts, quality
 from deskpulse.session import shared_path
 
+log_ = logging.getLogger(__name__)
+
 STEP_SCHEMA = T.StructType([
     T.StructField("step_no", T.IntegerType()),
     T.StructField("step", T.StringType()),
@@ -41,7 +44,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], int]]]) -> DataFrame:
-    """Run steps in order; the first that raises is 'failed' and the rest 'skipped'.
+    """Run steps in order; the first that raises is logged as 'failed' and the rest are 'skipped'.
 
     Each step returns the rows it wrote. The step log is a small driver-side list
     (one entry per step), returned as a DataFrame.
@@ -54,15 +57,19 @@ def run_steps(spark: SparkSession, steps: list[tuple[str, Callable[[], int]]]) -
         try:
             log.append((i, name, "ok", int(fn())))
         except Exception:
+            log_.exception("step %s failed; later steps are skipped", name)
             failed = True
             log.append((i, name, "failed", None))
     return spark.createDataFrame(log, STEP_SCHEMA)
 
 
 def nightly_refresh(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    """Raw layer, clean table, quality gate, then the three marts; stop at the first failure."""
+    """Raw layer, clean table, quality gate, then the three marts; stop at the first failure.
+
+    The gate's report stays in ``gate_report``, so a stopped run tells which rules failed.
+    """
     paths = {name: f"{out}/{name}" for name in
-             ("raw", "clean", "mart_team_day", "mart_priority_day", "mart_daily")}
+             ("raw", "clean", "gate_report", "mart_team_day", "mart_priority_day", "mart_daily")}
 
     def load_raw() -> int:
         return replace_table(raw, paths["raw"])
@@ -72,7 +79,8 @@ def nightly_refresh(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
         return cleaning.write_clean_tickets(table, paths["clean"])
 
     def validate() -> int:
-        quality.enforce_quality_gate(quality.validate_clean_tickets(spark.read.parquet(paths["clean"])))
+        replace_table(quality.validate_clean_tickets(spark.read.parquet(paths["clean"])), paths["gate_report"])
+        quality.enforce_quality_gate(spark.read.parquet(paths["gate_report"]))
         return 0
 
     def mart(builder, name):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.features import ticket_features as _ticket_features
 from deskpulse.functions.features import with_ticket_features
-from deskpulse.operators import (cleaning, evaluation, handover, marts, measures, predictions,
+from deskpulse.operators import (cleaning, evaluation, handover, lights, marts, measures, predictions,
                                  quality, recurrence, scorecards, series, themes, trends)
 from deskpulse.plans.pipelines import output_root
 from deskpulse.sources.tables import read_incidents, read_table
@@ -330,6 +330,22 @@ def addressable_volume(spark: SparkSession, tables: str) -> DataFrame:
     return themes.addressable_volume(_labelled(spark, tables))
 
 
+def _themed(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.themed_tickets(clean_table(spark, tables), read_table(spark, tables, "ticket_clusters"))
+
+
+def sla_by_theme(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.sla_by_theme(_themed(spark, tables))
+
+
+def theme_monthly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    return themes.theme_monthly_trend(_themed(spark, tables))
+
+
+def status_lights(spark: SparkSession, tables: str) -> DataFrame:
+    return lights.status_lights(clean_table(spark, tables), _themed(spark, tables))
+
+
 def theme_priority_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return themes.theme_priority_matrix(_labelled(spark, tables), _latest_scores(spark, tables))
 

@@ -10,9 +10,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.functions.labels import priority_short, shift_of
+from deskpulse.functions.labels import hours_between, priority_short, shift_of
 from deskpulse.functions.numeric import ratio_half_up
 from deskpulse.operators import cleaning, evaluation, handover, measures, predictions, quality, recurrence, series
+from deskpulse.plans import pipelines
 from deskpulse.sources.tables import RAW_TICKET_SCHEMA
 
 T0 = dt.datetime(2025, 12, 9, 0, 0, 0)
@@ -109,7 +110,7 @@ def test_relapse_window(spark):
 def test_failure_episodes_mtbf(spark):
     rows = [raw_row(f"INC{i}", opened_at=T0 + dt.timedelta(minutes=m)) for i, m in enumerate([0, 30, 61])]
     clean = clean_of(spark, rows)
-    stats = recurrence.episode_stats(recurrence.recurrence_gaps(clean), clean).first()
+    stats = recurrence.episode_stats(recurrence.recurrence_gaps(clean, keep=("opened_at",))).first()
     assert stats["episodes"] == 2 and stats["mtbf_h"] == pytest.approx(61 / 60)
     assert recurrence.failure_episodes(clean).count() == 0
 
@@ -176,3 +177,25 @@ def trends_attribution(spark, rows):
                                    before=(dt.date(2025, 1, 21), dt.date(2025, 2, 9)),
                                    during=(dt.date(2025, 2, 10), dt.date(2025, 3, 1)))
     return {r["value"]: r["contribution_pct"] for r in res.collect()}
+
+
+def test_hours_do_not_depend_on_the_time_zone(spark):
+    day = spark.createDataFrame([(dt.datetime(2025, 3, 9), dt.datetime(2025, 3, 9, 12))], "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks change on that day
+    try:
+        assert day.select(hours_between("a", "b")).first()[0] == 12.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_nightly_run_reaches_the_marts_or_names_the_failed_rules(spark, scratch_dir):
+    good = dict(duration_s=3600, resolved_at=T0 + dt.timedelta(hours=1), closed_at=T0 + dt.timedelta(hours=1), product="P",
+                category="C", subcategory="S", close_code="X", solution="restarted", sla_state="NAO")
+    for name, change, statuses in (("good", {}, ["ok"] * 6),
+                                   ("bad", {"closed_at": T0 - dt.timedelta(hours=1)}, ["ok", "ok", "failed"] + ["skipped"] * 3)):
+        raw = spark.createDataFrame([raw_row("INC1", **good), raw_row("INC2", **{**good, **change})], RAW_TICKET_SCHEMA)
+        steps = pipelines.nightly_refresh(spark, raw, f"{scratch_dir}/nightly_{name}").orderBy("step_no").collect()
+        assert [s["status"] for s in steps] == statuses
+    report = spark.read.parquet(f"{scratch_dir}/nightly_bad/gate_report").filter("failures > 0")
+    assert "closed_after_opened" in {r["rule"] for r in report.collect()}
