@@ -59,9 +59,9 @@ def latest_labels(clusters: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- percent scale
 
-def normalize_percent(scores: DataFrame, col: str = "risk_pct", key: str = "run_ts",
-                      share: float = 0.9) -> DataFrame:
-    """Put a percent column on 0-100: a run whose values are over 90% at most 1 is x 100.
+def with_percent(scores: DataFrame, col: str = "risk_pct", key: str = "run_ts",
+                 share: float = 0.9) -> DataFrame:
+    """Add ``pct``, a percent column on 0-100: a run whose values are over 90% at most 1 is x 100.
 
     The decision is taken once per run from one aggregate, so a run already on
     0-100 passes unchanged and no value is scaled twice.
@@ -70,15 +70,25 @@ def normalize_percent(scores: DataFrame, col: str = "risk_pct", key: str = "run_
                .agg(F.count(col).alias("_n"), F.count_if(F.col(col) <= 1).alias("_small"))
                .select(key, (F.col("_small") > F.lit(share) * F.col("_n")).alias("_frac")))
     return (scores.join(per_run, key, "left")
-            .select("ticket_id", key,
-                    F.when(F.col("_frac"), F.col(col) * 100.0).otherwise(F.col(col))
-                    .cast("double").alias("pct")))
+            .withColumn("pct", F.when(F.col("_frac"), F.col(col) * 100.0).otherwise(F.col(col)).cast("double"))
+            .drop("_frac"))
+
+
+def normalize_percent(scores: DataFrame, col: str = "risk_pct", key: str = "run_ts") -> DataFrame:
+    """``ticket_id``, ``key`` and the column ``col`` on a scale of 0-100 as ``pct``."""
+    return with_percent(scores, col, key).select("ticket_id", key, "pct")
 
 
 def parse_percent_text(text_col: str) -> F.Column:
-    """Parse text such as '1.234,5%' into a number (thousands '.', decimal ',')."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.trim(F.col(text_col)), r"[%\s]", ""), r"\.", "")
-    return F.regexp_replace(cleaned, ",", ".").try_cast("double")
+    """The number in text such as '1.234,5%' (thousands '.', decimal ','); null if there is none."""
+    plain = F.translate(F.regexp_replace(F.col(text_col), r"[%\s.]", ""), ",", ".")
+    return F.when(plain.rlike(r"^[+-]?\d+(\.\d+)?$"), plain.cast("double"))
+
+
+def published_risk(published: DataFrame) -> DataFrame:
+    """Published scores whose ``risk_pct`` is text, with its number on 0-100 as ``pct``."""
+    numbers = published.withColumn("risk_pct", parse_percent_text("risk_pct"))
+    return with_percent(numbers).select("ticket_id", "actual", "probability", "pct", "run_ts")
 
 
 # ---------------------------------------------------------------- risk

@@ -7,14 +7,18 @@ carry accents, spaces, capitals or a '%' sign, and a column may be missing. One
 
 from __future__ import annotations
 
+import logging
 import re
 import unicodedata
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskpulse.operators.predictions import published_risk
+from deskpulse.sources.tables import SCHEMAS
+
 
 def column_key(name: str) -> str:
     """Comparable form of a column name: no accents, lower case, '%' as 'pct', only
@@ -61,6 +65,30 @@ def read_with_fallback(spark: SparkSession, primary: str, fallback: str,
         return spark.read.format(fmt).load(fallback), "fallback"
 
 
+def read_catalog_or_files(spark: SparkSession, table: str, files: str) -> tuple[DataFrame, str]:
+    """Read a catalog table, or the Parquet ``files`` if it is missing or can't be read;
+    returns the frame and which served it: 'catalog' or 'files'."""
+    try:
+        df = spark.read.table(table)
+        df.head(1)  # a table whose data is gone fails here
+        return df, "catalog"
+    except PySparkException as error:
+        logging.getLogger(__name__).warning("table %s can't be read, reading files: %s", table, error)
+        return spark.read.parquet(files), "files"
+
+
+def load_published_risk(spark: SparkSession, table: str, files: str) -> DataFrame:
+    """Published breach risk with text percents as numbers, and the ``source`` that served it.
+
+    Columns are matched whatever their case, accents or punctuation; repeated rows are kept.
+    """
+    published, source = read_catalog_or_files(spark, table, files)
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "risk_pct" else f.dataType)
+                            for f in SCHEMAS["breach_scores"].fields])
+    rows, _ = conform_columns(published, as_text)
+    return published_risk(rows).withColumn("source", F.lit(source))
+
+
 def conform_published(spark: SparkSession, tables: dict[str, tuple[str, str]],
                       schemas: dict[str, T.StructType]) -> tuple[dict[str, DataFrame], DataFrame]:
     """Conform each published table; also return one summary row per table with the

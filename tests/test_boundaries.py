@@ -199,3 +199,9 @@ def test_nightly_run_reaches_the_marts_or_names_the_failed_rules(spark, scratch_
         assert [s["status"] for s in steps] == statuses
     report = spark.read.parquet(f"{scratch_dir}/nightly_bad/gate_report").filter("failures > 0")
     assert "closed_after_opened" in {r["rule"] for r in report.collect()}
+
+
+def test_percent_text(spark):
+    texts = ["12,5%", "1.234,5%", " 7 % ", "n/a", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "p string")
+    assert [r[0] for r in df.select(predictions.parse_percent_text("p")).collect()] == [12.5, 1234.5, 7.0, None, None, None]
