@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deskpulse.operators import cleaning, marts, quality
+from deskpulse.operators import cleaning, deliveries, marts, quality
 from deskpulse.session import shared_path
+from deskpulse.sources import exports
 
 log_ = logging.getLogger(__name__)
 
@@ -96,6 +97,24 @@ def nightly_refresh(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
     ])
 
 
+def apply_export_files(tickets: DataFrame, lines: DataFrame, out: str) -> DataFrame:
+    """Apply delivered export lines to the loaded tickets and report what happened to each.
+
+    Writes below ``out``: the ``quarantine`` of unusable lines, the ``delivered`` rows (the
+    newest per ticket), the ``clean`` table of all tickets and the ``report``, which is
+    returned: one row per delivered ticket with its action and its values in the clean table.
+    """
+    spark = tickets.sparkSession
+    rows, quarantine = exports.parse_export_lines(lines, required=("ticket_id", "opened_at"))
+    replace_table(quarantine, f"{out}/quarantine")
+    replace_table(deliveries.newest_export_rows(rows), f"{out}/delivered")
+    newest = spark.read.parquet(f"{out}/delivered")
+    cleaning.write_clean_tickets(cleaning.clean_tickets(deliveries.with_deliveries(tickets, newest)), f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean").select("ticket_id", "opened_at", "status", "sla_state")
+    replace_table(deliveries.delivery_actions(newest, tickets).join(clean, "ticket_id"), f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
 def publish_outputs(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> DataFrame:
     """Replace each consumer copy in full; one row per table with the rows written.
 

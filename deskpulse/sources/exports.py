@@ -46,12 +46,13 @@ def _fields(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", parts.alias("_f")))
 
 
-def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_export_lines(lines: DataFrame, required: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed rows for data lines with exactly 19 fields, and the quarantined rest.
 
     Fields are mapped by position; empty fields become null, quotes are
     removed, other text is kept as is. Bad timestamps and non-integer
-    durations become null rather than failing the load.
+    durations become null rather than failing the load. Lines in which a
+    ``required`` field is null are quarantined too.
     """
     staged = _fields(lines)
     n = len(RAW_TICKET_FIELDS)
@@ -67,12 +68,17 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         else:
             value = text
         cols.append(value.cast(dtype).alias(name))
-    rows = good.select("file_name", "line_no", *cols)
+    typed = good.select("file_name", "line_no", "line", *cols)
     quarantine = staged.filter(F.size("_f") != n).select(
         "file_name", "line_no",
         F.concat(F.lit("expected 19 fields, found "), F.size("_f").cast("string")).alias("reason"),
         "line")
-    return rows, quarantine
+    if required:
+        lacking = F.coalesce(*[F.when(F.col(name).isNull(), F.lit(f"no valid {name}")) for name in required])
+        quarantine = quarantine.unionByName(typed.filter(lacking.isNotNull()).select(
+            "file_name", "line_no", lacking.alias("reason"), "line"))
+        typed = typed.filter(lacking.isNull())
+    return typed.drop("line"), quarantine
 
 
 def load_export_files(lines: DataFrame, raw_path: str, quarantine_path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from deskpulse.operators import cleaning
+from deskpulse.plans import pipelines
 from deskpulse.sources import exports
 from deskpulse.sources.tables import read_incidents
 from deskpulse.streaming import tickets as streams
@@ -26,23 +27,40 @@ def _batches(df, batches):
 def test_upsert_stream_equals_batch_clean_table_after_restart(spark, sf_dir):
     work = tempfile.mkdtemp(prefix="deskpulse-stream-")
     raw = read_incidents(spark, sf_dir.replace("sf0.01", "sf0.001"))
-    land, log, ckpt = f"{work}/landing", f"{work}/log", f"{work}/ckpt"
+    land, table, ckpt = f"{work}/landing", f"{work}/table", f"{work}/ckpt"
     parts = _batches(raw, 4)
     for part in parts[:2]:
         part.write.mode("append").parquet(land)
     streams.start_clean_upsert(streams.raw_ticket_stream(spark, land, max_files_per_trigger=1),
-                               log, ckpt).awaitTermination()
+                               table, ckpt).awaitTermination()
     for part in parts[2:]:
         part.write.mode("append").parquet(land)
     # Restart from the same checkpoint: only the new files are read.
     streams.start_clean_upsert(streams.raw_ticket_stream(spark, land, max_files_per_trigger=1),
-                               log, ckpt).awaitTermination()
+                               table, ckpt).awaitTermination()
     # A repeated restart with nothing new changes nothing.
-    streams.start_clean_upsert(streams.raw_ticket_stream(spark, land), log, ckpt).awaitTermination()
-    got = streams.current_clean_table(spark, log)
-    batch = cleaning.clean_tickets(raw).select(*[c for c in streams.UPSERT_COLUMNS if c != "source_loaded_at"])
-    want = batch.join(raw.groupBy("ticket_id").agg(F.max("loaded_at").alias("source_loaded_at")), "ticket_id")
-    assert sorted(got.collect()) == sorted(want.select(*streams.UPSERT_COLUMNS).collect())
+    streams.start_clean_upsert(streams.raw_ticket_stream(spark, land), table, ckpt).awaitTermination()
+    got = streams.current_clean_table(spark, table)
+    assert spark.read.parquet(table).count() == raw.select("ticket_id").distinct().count()
+    latest = raw.groupBy("ticket_id").agg(F.max("loaded_at").alias("source_loaded_at"))
+    want = cleaning.clean_tickets(raw).join(latest, "ticket_id").select(*got.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_repeated_batch_completes_a_merge_that_stopped_halfway(spark, sf_dir):
+    work = tempfile.mkdtemp(prefix="deskpulse-merge-")
+    raw = read_incidents(spark, sf_dir.replace("sf0.01", "sf0.001"))
+    first, second = _batches(raw, 2)
+    table = f"{work}/table"
+    merge = streams._merge_writer(table, f"{work}/ckpt", 4)
+    merge(first, 0)
+    merge(second, 1)
+    want = streams.current_clean_table(spark, table).collect()
+    # One part of the table is emptied, as if the job had stopped while it replaced the parts.
+    columns = spark.read.parquet(table).drop("part").schema
+    spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{table}/part=1")
+    merge(second, 1)
+    assert sorted(map(str, streams.current_clean_table(spark, table).collect())) == sorted(map(str, want))
 
 
 def test_shift_volume_stream_counts_each_ticket_once(spark, sf_dir):
@@ -81,3 +99,31 @@ def test_load_export_files_replaces_raw_table(spark):
     for _ in range(2):
         out = exports.load_export_files(df, os.path.join(work, "raw"), os.path.join(work, "q"))
         assert out.count() == 1
+
+
+def _export_line(ticket_id, opened_at, status):
+    return ";".join([ticket_id, "2 - Alta", "", "", "", "Team01", "IC1", opened_at, "", "", "60", "", "disk full", "",
+                     "Manual", "", status, "SIM", ""])
+
+
+def test_deliveries_add_update_and_leave_tickets(spark):
+    work = tempfile.mkdtemp(prefix="deskpulse-deliveries-")
+    opened = "2025-02-03 10:00:00"
+    old, _ = exports.parse_export_lines(spark.createDataFrame(
+        [("old", 2 + k, _export_line(f"INC{k}", opened, "Encerrado")) for k in range(3)],
+        "file_name string, line_no long, line string"))
+    tickets = old.drop("file_name", "line_no").withColumn("loaded_at", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    lines = [("a", 2, _export_line("INC1", opened, "Encerrado")),
+             ("b", 2, _export_line("INC2", opened, "Encerrado")), ("b", 3, _export_line("INC2", opened, "Aguardando Problema")),
+             ("a", 9, _export_line("INC2", opened, "Sem Intervenção")), ("a", 3, _export_line("INC7", opened, "Encerrado")),
+             ("a", 4, _export_line("", opened, "Encerrado")), ("a", 5, _export_line("INC8", "N/D", "Encerrado")), ("a", 6, "x;y")]
+    for order in (lines, lines[::-1]):
+        frame = spark.createDataFrame(order, "file_name string, line_no long, line string")
+        report = pipelines.apply_export_files(tickets, frame, work)
+        assert sorted(report.select("ticket_id", "file_name", "line_no", "action", "status").collect()) == [
+            ("INC1", "a", 2, "unchanged", "Encerrado"), ("INC2", "b", 3, "updated", "Aguardando Problema"),
+            ("INC7", "a", 3, "added", "Encerrado")]
+        clean = spark.read.parquet(f"{work}/clean").select("ticket_id", "status").collect()
+        assert sorted(clean) == [("INC0", "Encerrado"), ("INC1", "Encerrado"), ("INC2", "Aguardando Problema"),
+                                 ("INC7", "Encerrado")]
+        assert sorted(r["line_no"] for r in spark.read.parquet(f"{work}/quarantine").collect()) == [4, 5, 6]
