@@ -1,14 +1,17 @@
 """Text themes: k-means over TF-IDF description vectors, scored and labelled.
 
-Documents are unit-length TF-IDF vectors, so Euclidean k-means groups them by
-cosine similarity. Quality scores (silhouette, Davies-Bouldin,
-Calinski-Harabasz) are computed exactly in the full term space from centroid
-aggregates in long form; no sample and no dimensionality reduction is needed.
+Tickets with the same cleaned description are one text that counts as often as it
+occurs, so a text that very many tickets share costs no more than any other. Texts are
+unit-length TF-IDF vectors, so Euclidean k-means groups them by cosine similarity.
+Quality scores (silhouette, Davies-Bouldin, Calinski-Harabasz) come from all texts.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -16,76 +19,90 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.text import clean_descriptions, tfidf
+from deskpulse.operators.text import clean_descriptions, clean_text, tfidf
 from deskpulse.session import ensure_checkpoint_dir
 
 CANDIDATE_KS = (4, 8, 10, 12)
+#: Kinds of terms: what they are runs of, how long, and how many tickets must and may have them.
+TERM_KINDS = {
+    "words 1-2": {"analyzer": "word", "ngram": (1, 2), "min_df": 2, "max_df": 0.98},
+    "words 1-3": {"analyzer": "word", "ngram": (1, 3), "min_df": 2, "max_df": 0.98},
+    "characters 3-5": {"analyzer": "char", "ngram": (3, 5), "min_df": 3, "max_df": 1.0},
+}
+#: Places in a vector. The most frequent terms have one each; rarer ones share them.
+PLACES = 1 << 16
 
 
-def _sparse(size: int):
-    def build(indices, values):
-        pairs = sorted(zip(indices, values))
-        return SparseVector(size, [int(i) for i, _ in pairs], [float(v) for _, v in pairs])
-    return F.udf(build, VectorUDT())
+@dataclass
+class Grouping:
+    """Texts (doc_id, clean_text, copies), their term weights, and their cluster labels."""
 
+    kind: str
+    k: int
+    docs: DataFrame
+    weights: DataFrame
+    labels: DataFrame
 
-def document_vectors(weights: DataFrame, vocab_size: int) -> DataFrame:
-    """(doc_id, features) sparse vectors from long-form weights.
 
-    The per-row Python step only packs a document's (index, weight) pairs into a
-    vector; weighting and normalisation already happened in Spark.
-    """
-    grouped = weights.groupBy("doc_id").agg(F.collect_list("term_index").alias("_i"),
-                                            F.collect_list("weight").alias("_v"))
-    return grouped.select("doc_id", _sparse(vocab_size)("_i", "_v").alias("features"))
+def distinct_texts(clean: DataFrame) -> DataFrame:
+    """Each cleaned description once, with its smallest ticket as ``doc_id`` and its tickets as ``copies``."""
+    return (clean_descriptions(clean).groupBy("clean_text")
+            .agg(F.min("ticket_id").alias("doc_id"), F.count(F.lit(1)).alias("copies")))
+
 
+def document_vectors(docs: DataFrame, weights: DataFrame, size: int) -> DataFrame:
+    """(doc_id, copies, has_terms, features): a sparse vector per text, without entries if no term counts.
+
+    The Python step only packs a text's pairs into a vector; Spark has weighted them.
+    """
+    def pack(indices, values):
+        places = defaultdict(float)
+        for index, value in zip(indices or [], values or []):
+            places[index % size] += value
+        return SparseVector(size, dict(places))
 
-def prepare(clean: DataFrame, analyzer: str = "word", ngram=(1, 2), min_df: int = 2):
-    """Clean descriptions, their TF-IDF weights, vocabulary and vectors."""
-    docs = clean_descriptions(clean).select(F.col("ticket_id").alias("doc_id"), "clean_text")
-    weights, vocab = tfidf(docs, analyzer, ngram, min_df=min_df)
-    weights = weights.cache()
-    size = vocab.count()
-    vectors = document_vectors(weights, max(size, 1)).cache()
-    return docs, weights, vocab, vectors
+    pairs = weights.groupBy("doc_id").agg(F.collect_list("term_index").alias("_i"), F.collect_list("weight").alias("_v"))
+    return docs.join(pairs, "doc_id", "left").select(
+        "doc_id", "copies", F.col("_i").isNotNull().alias("has_terms"), F.udf(pack, VectorUDT())("_i", "_v").alias("features"))
 
 
 def fit_themes(vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 50) -> DataFrame:
-    """(doc_id, cluster) from k-means with ``k`` clusters."""
-    model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=max_iter).fit(vectors)
-    return model.transform(vectors).select("doc_id", "features", "cluster")
+    """The texts with their ``cluster`` from k-means with ``k`` clusters."""
+    return KMeans(predictionCol="cluster", weightCol="copies", k=k, seed=seed, maxIter=max_iter).fit(vectors).transform(vectors)
 
 
 def centroids(weights: DataFrame, labels: DataFrame) -> DataFrame:
-    """(cluster, term_index, term, value): mean weight of each term over a cluster's documents."""
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("_n"))
-    sums = (weights.join(labels.select("doc_id", "cluster"), "doc_id")
-            .groupBy("cluster", "term_index", "term").agg(F.sum("weight").alias("_s")))
+    """(cluster, term_index, term, value): mean weight of each term over a cluster's tickets."""
+    sizes = labels.groupBy("cluster").agg(F.sum("copies").alias("_n"))
+    sums = (weights.join(labels.select("doc_id", "cluster", "copies"), "doc_id")
+            .groupBy("cluster", "term_index", "term").agg(F.sum(F.col("weight") * F.col("copies")).alias("_s")))
     return sums.join(F.broadcast(sizes), "cluster").select(
         "cluster", "term_index", "term", (F.col("_s") / F.col("_n")).alias("value"))
 
 
-def cluster_quality(weights: DataFrame, labels: DataFrame) -> DataFrame:
+def _centroid_products(weights: DataFrame, labels: DataFrame, cent: DataFrame) -> DataFrame:
+    """(doc_id, cluster, xc): the product of each text with the centroid of its cluster."""
+    return (weights.join(labels.select("doc_id", "cluster"), "doc_id")
+            .join(cent.select("cluster", "term_index", "value"), ["cluster", "term_index"])
+            .groupBy("doc_id", "cluster").agg(F.sum(F.col("weight") * F.col("value")).alias("xc")))
+
+
+def cluster_quality(weights: DataFrame, labels: DataFrame) -> tuple[float, float | None, float | None]:
     """Silhouette (cosine), Davies-Bouldin and Calinski-Harabasz of one labelling.
 
-    Per-document work (distance to the own centroid from the document's terms)
-    and centroid products run in Spark; only per-cluster statistics (k rows and
-    k x k centroid products) reach the driver to be combined.
+    Distances are computed in Spark; only statistics per cluster and per pair of clusters
+    reach the driver to be combined. Texts without terms have no direction and are left out.
     """
-    spark = labels.sparkSession
-    ensure_checkpoint_dir(spark)
-    sil = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
-                              distanceMeasure="cosine").evaluate(labels)
+    ensure_checkpoint_dir(labels.sparkSession)
+    labels = labels.filter("has_terms")
+    silhouette = ClusteringEvaluator(predictionCol="cluster", weightCol="copies", distanceMeasure="cosine").evaluate(labels)
     cent = centroids(weights, labels).checkpoint()
-    c_norm = cent.groupBy("cluster").agg(F.sum(F.col("value") * F.col("value")).alias("cc"))
-    # x . c_own for each document from its terms (documents have unit length).
-    dots = (weights.join(labels.select("doc_id", "cluster"), "doc_id")
-            .join(cent.select("cluster", "term_index", "value"), ["cluster", "term_index"])
-            .groupBy("doc_id", "cluster").agg(F.sum(F.col("weight") * F.col("value")).alias("xc")))
-    docs = labels.select("doc_id", "cluster").join(dots, ["doc_id", "cluster"], "left").fillna({"xc": 0.0})
-    d2 = F.greatest(F.lit(0.0), 1.0 - 2.0 * F.col("xc") + F.col("cc"))
-    per = (docs.join(F.broadcast(c_norm), "cluster").groupBy("cluster", "cc")
-           .agg(F.count(F.lit(1)).alias("n"), F.avg(F.sqrt(d2)).alias("s"), F.sum(d2).alias("w")))
+    lengths = cent.groupBy("cluster").agg(F.sum(F.col("value") * F.col("value")).alias("cc"))
+    texts = labels.select("doc_id", "copies").join(_centroid_products(weights, labels, cent), "doc_id")
+    squared = F.greatest(F.lit(0.0), 1.0 - 2.0 * F.col("xc") + F.col("cc"))
+    per = (texts.join(F.broadcast(lengths), "cluster").groupBy("cluster", "cc")
+           .agg(F.sum("copies").alias("n"), (F.sum(F.col("copies") * F.sqrt(squared)) / F.sum("copies")).alias("s"),
+                F.sum(F.col("copies") * squared).alias("w")))
     a, b = cent.alias("a"), cent.alias("b")
     cross = (a.join(b, F.col("a.term_index") == F.col("b.term_index"))
              .groupBy(F.col("a.cluster").alias("i"), F.col("b.cluster").alias("j"))
@@ -94,98 +111,104 @@ def cluster_quality(weights: DataFrame, labels: DataFrame) -> DataFrame:
     prod = {(r["i"], r["j"]): r["dot"] for r in cross.collect()}  # at most k x k rows
     ks = sorted(stats)
     k, n = len(ks), sum(stats[c]["n"] for c in ks)
+    if k < 2:
+        return silhouette, None, None
 
     def dist(i, j):
         return math.sqrt(max(1e-18, stats[i]["cc"] + stats[j]["cc"] - 2 * prod.get((i, j), 0.0)))
 
-    db = (sum(max((stats[i]["s"] + stats[j]["s"]) / dist(i, j) for j in ks if j != i) for i in ks) / k
-          if k > 1 else None)
+    db = sum(max((stats[i]["s"] + stats[j]["s"]) / dist(i, j) for j in ks if j != i) for i in ks) / k
     # Between-cluster dispersion around the overall mean g = sum(n_i c_i) / n.
     gg = sum(stats[i]["n"] * stats[j]["n"] * prod.get((i, j), 0.0) for i in ks for j in ks) / (n * n)
     cg = {i: sum(stats[j]["n"] * prod.get((i, j), 0.0) for j in ks) / n for i in ks}
     between = sum(stats[i]["n"] * (stats[i]["cc"] + gg - 2 * cg[i]) for i in ks)
     within = sum(stats[i]["w"] for i in ks)
-    ch = (between / (k - 1)) / (within / (n - k)) if k > 1 and n > k and within > 0 else None
-    return spark.createDataFrame([(float(sil), db, ch)],
-                                 "silhouette double, davies_bouldin double, calinski_harabasz double")
-
-
-def evaluate_candidates(clean: DataFrame, ks=CANDIDATE_KS, seed: int = 42):
-    """Fit each candidate k and score it; returns (metrics, labels by k, weights, docs)."""
-    docs, weights, vocab, vectors = prepare(clean)
-    metrics, labelled = None, {}
-    for k in ks:
-        labels = fit_themes(vectors, k, seed).cache()
-        labelled[k] = labels
-        row = cluster_quality(weights, labels).select(F.lit(int(k)).alias("k"), "*")
-        metrics = row if metrics is None else metrics.unionByName(row)
-    return metrics, labelled, weights, docs
+    return silhouette, db, (between / (k - 1)) / (within / (n - k)) if n > k and within > 0 else None
 
 
 def select_clustering(metrics: DataFrame) -> DataFrame:
     """Rank candidates on the three scores (minimum rank for ties), divide each rank by
     its largest value, and pick the lowest mean; ties by smaller k."""
-    # One row per candidate k: a handful of rows.
+    # One row per candidate: a handful of rows.
     ranks = metrics.select(
         "*",
         F.rank().over(Window.orderBy(F.col("silhouette").desc())).alias("_rs"),
-        F.rank().over(Window.orderBy(F.col("davies_bouldin").asc())).alias("_rd"),
+        F.rank().over(Window.orderBy(F.col("davies_bouldin").asc_nulls_last())).alias("_rd"),
         F.rank().over(Window.orderBy(F.col("calinski_harabasz").desc())).alias("_rc"))
     all_rows = Window.partitionBy(F.lit(1))
     scored = ranks.select(
-        "k", "silhouette", "davies_bouldin", "calinski_harabasz",
+        *metrics.columns,
         ((F.col("_rs") / F.max("_rs").over(all_rows) + F.col("_rd") / F.max("_rd").over(all_rows)
           + F.col("_rc") / F.max("_rc").over(all_rows)) / 3.0).alias("mean_rank"))
-    best = Window.orderBy(F.col("mean_rank").asc(), F.col("k").asc())
+    best = Window.orderBy(F.col("mean_rank").asc(), F.col("k").asc(), F.col("terms").asc())
     return scored.withColumn("chosen", F.row_number().over(best) == 1)
 
 
-def theme_keywords(weights: DataFrame, labels: DataFrame, top: int = 15, label_terms: int = 5) -> DataFrame:
-    """Per theme: the top centroid terms, a label from the first five, size and share."""
-    cent = centroids(weights, labels)
-    w = Window.partitionBy("cluster").orderBy(F.col("value").desc(), F.col("term").asc())
-    ranked = cent.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top)
-    words = ranked.groupBy("cluster").agg(
-        F.array_sort(F.collect_list(F.struct("_r", "term"))).alias("_terms"))
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    total = sizes.agg(F.sum("size").alias("_all"))
-    return (words.join(sizes, "cluster").crossJoin(total).select(
-        F.col("cluster").cast("int").alias("theme"), F.col("size").cast("long"),
-        (F.col("size") * 100.0 / F.col("_all")).alias("share_pct"),
-        F.array_join(F.slice(F.transform("_terms", lambda s: s["term"]), 1, label_terms), " / ").alias("label"),
-        F.array_join(F.transform("_terms", lambda s: s["term"]), ", ").alias("keywords")))
+def compare_groupings(clean: DataFrame, kinds: Iterable[str] = ("words 1-2",), ks: Iterable[int] = CANDIDATE_KS,
+                      seed: int = 42) -> tuple[DataFrame, Grouping]:
+    """Group the descriptions by each kind of terms and each number of clusters.
 
-
-def theme_exemplars(weights: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+    Returns the scores of all groupings, the best marked as ``chosen``, and the best one.
+    """
+    tried, scores = {}, []
+    for kind in kinds:
+        docs = distinct_texts(clean).cache()
+        weights, vocabulary = tfidf(docs, **TERM_KINDS[kind])
+        weights = weights.cache()
+        vectors = document_vectors(docs, weights, max(1, min(vocabulary.count(), PLACES))).cache()
+        for k in ks:
+            labels = fit_themes(vectors, k, seed).cache()
+            tried[kind, k] = Grouping(kind, k, docs, weights, labels)
+            scores.append((kind, k, *cluster_quality(weights, labels)))
+        vectors.unpersist()
+    found = select_clustering(clean.sparkSession.createDataFrame(
+        scores, "terms string, k int, silhouette double, davies_bouldin double, calinski_harabasz double"))
+    chosen = found.filter("chosen").first()  # one row
+    best = tried.pop((chosen["terms"], chosen["k"]))
+    for other in tried.values():
+        other.labels.unpersist()
+        if other.kind != best.kind:
+            other.weights.unpersist()
+    return found, best
+
+
+def theme_terms(best: Grouping, top: int = 15) -> DataFrame:
+    """(theme, rank, term, weight): the terms with the highest mean weight in each theme."""
+    order = Window.partitionBy("cluster").orderBy(F.col("value").desc(), F.col("term").asc())
+    return (centroids(best.weights, best.labels).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
+            .select(F.col("cluster").alias("theme"), "rank", "term", F.col("value").alias("weight")))
+
+
+def theme_keywords(best: Grouping, top: int = 15, label_terms: int = 5) -> DataFrame:
+    """Per theme: its top terms, a label from the first five, size and share of the tickets."""
+    words = theme_terms(best, top).groupBy("theme").agg(F.array_sort(F.collect_list(F.struct("rank", "term"))).alias("_terms"))
+    sizes = best.labels.groupBy(F.col("cluster").alias("theme")).agg(F.sum("copies").alias("size"))
+    terms = F.transform("_terms", lambda s: s["term"])
+    return sizes.join(words, "theme", "left").crossJoin(sizes.agg(F.sum("size").alias("_all"))).select(
+        "theme", "size", (F.col("size") * 100.0 / F.col("_all")).alias("share_pct"),
+        F.array_join(F.slice(terms, 1, label_terms), " / ").alias("label"), F.array_join(terms, ", ").alias("keywords"))
+
+
+def theme_exemplars(best: Grouping) -> DataFrame:
     """Per theme, the description with the highest cosine similarity to its centroid."""
-    cent = centroids(weights, labels)
-    c_norm = cent.groupBy("cluster").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_cn"))
-    dots = (weights.join(labels.select("doc_id", "cluster"), "doc_id")
-            .join(cent.select("cluster", "term_index", "value"), ["cluster", "term_index"])
-            .groupBy("doc_id", "cluster").agg(F.sum(F.col("weight") * F.col("value")).alias("_xc")))
-    cos = dots.join(F.broadcast(c_norm), "cluster").select(
-        "cluster", "doc_id", (F.col("_xc") / F.col("_cn")).alias("cosine"))
-    best = cos.groupBy("cluster").agg(F.max_by(F.struct("doc_id", "cosine"),
-                                               F.struct("cosine", F.col("doc_id"))).alias("_b"))
-    return (best.select(F.col("cluster").cast("int").alias("theme"), F.col("_b.doc_id").alias("ticket_id"),
-                        F.col("_b.cosine").alias("cosine"))
-            .join(docs.select(F.col("doc_id").alias("ticket_id"), "clean_text"), "ticket_id"))
-
-
-def cluster_themes(clean: DataFrame, ks=CANDIDATE_KS, seed: int = 42) -> DataFrame:
-    """Fit the candidate clusterings, keep the best by mean normalised rank, and describe
-    each theme: size, share, label, keywords and an exemplar."""
-    metrics, labelled, weights, docs = evaluate_candidates(clean, ks, seed)
-    chosen = select_clustering(metrics).filter("chosen").select("k").first()["k"]  # one row
-    labels = labelled[chosen]
-    kw = theme_keywords(weights, labels)
-    ex = theme_exemplars(weights, labels, docs).select(
-        "theme", F.col("ticket_id").alias("exemplar_ticket"), F.col("clean_text").alias("exemplar_text"))
-    return kw.join(ex, "theme", "left").select(F.lit(int(chosen)).alias("k"), "*")
-
-
-def theme_assignments(clean: DataFrame, ks=CANDIDATE_KS, seed: int = 42) -> DataFrame:
-    """(ticket_id, theme) for the chosen clustering."""
-    metrics, labelled, _, _ = evaluate_candidates(clean, ks, seed)
-    chosen = select_clustering(metrics).filter("chosen").select("k").first()["k"]
-    return labelled[chosen].select(F.col("doc_id").alias("ticket_id"), F.col("cluster").cast("int").alias("theme"))
+    cent = centroids(best.weights, best.labels)
+    lengths = cent.groupBy("cluster").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_cn"))
+    cosines = _centroid_products(best.weights, best.labels, cent).join(F.broadcast(lengths), "cluster").select(
+        "cluster", "doc_id", (F.col("xc") / F.col("_cn")).alias("cosine"))
+    nearest = cosines.groupBy("cluster").agg(F.max_by(F.struct("doc_id", "cosine"), F.struct("cosine", "doc_id")).alias("_b"))
+    return (nearest.select(F.col("cluster").alias("theme"), "_b.*").join(best.docs, "doc_id")
+            .select("theme", F.col("doc_id").alias("ticket_id"), "cosine", "clean_text"))
+
+
+def cluster_themes(best: Grouping) -> DataFrame:
+    """Each theme's size, share, label, keywords and an exemplar."""
+    exemplars = theme_exemplars(best).select("theme", F.col("ticket_id").alias("exemplar_ticket"),
+                                             F.col("clean_text").alias("exemplar_text"))
+    return theme_keywords(best).join(exemplars, "theme", "left").select(F.lit(best.k).alias("k"), "*")
+
+
+def ticket_themes(clean: DataFrame, best: Grouping) -> DataFrame:
+    """(ticket_id, description, cluster) of every ticket whose cleaned description is not empty."""
+    texts = best.docs.join(best.labels.select("doc_id", "cluster"), "doc_id").select("clean_text", F.col("cluster").cast("long"))
+    return (clean.select("ticket_id", "description", clean_text("description").alias("clean_text"))
+            .join(texts, "clean_text").select("ticket_id", "description", "cluster"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import config
 from deskpulse.functions.labels import fold_accents
+from deskpulse.functions.ordering import global_running
 
 URL_RE = r"(https?://\S+|www\.\S+)"
 EMAIL_RE = r"\S+@\S+"
@@ -84,34 +85,34 @@ def char_ngrams(words: Column, n_min: int = 3, n_max: int = 5) -> Column:
 
 
 def document_terms(docs: DataFrame, analyzer: str = "word", ngram: tuple[int, int] = (1, 2)) -> DataFrame:
-    """(doc_id, term, tf) from (doc_id, clean_text) with word or in-word character n-grams."""
+    """(doc_id, copies, term, tf) from (doc_id, copies, clean_text) with word or in-word character n-grams."""
     words = F.split(F.col("clean_text"), " ")
     grams = word_ngrams(words, *ngram) if analyzer == "word" else char_ngrams(words, *ngram)
-    return (docs.select(F.col("doc_id"), F.explode(grams).alias("term"))
-            .groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    return (docs.select("doc_id", "copies", F.explode(grams).alias("term"))
+            .groupBy("doc_id", "copies", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def tfidf(docs: DataFrame, analyzer: str = "word", ngram: tuple[int, int] = (1, 2), min_df: int = 2,
-          max_df: float = 0.98, max_terms: int = 30000) -> tuple[DataFrame, DataFrame]:
+          max_df: float = 0.98) -> tuple[DataFrame, DataFrame]:
     """TF-IDF in long form: (doc_id, term, term_index, weight), plus the vocabulary.
 
     Weight = (1 + ln tf) x (ln((1 + n) / (1 + df)) + 1), then each document is
-    scaled to unit length. Terms need min_df documents, at most max_df of all
-    documents, and the max_terms most frequent are kept (ties by term).
+    scaled to unit length. Terms need min_df documents and at most max_df of all
+    documents; they are numbered from the most frequent on, ties by term. A document
+    counts as often as its ``copies`` say, or once without that column.
     """
-    n_docs = docs.agg(F.count(F.lit(1)).alias("_n"))
+    if "copies" not in docs.columns:
+        docs = docs.withColumn("copies", F.lit(1))
+    n_docs = docs.agg(F.sum("copies").alias("_n"))
     terms = document_terms(docs, analyzer, ngram)
-    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    eligible = (df.crossJoin(n_docs)
-                .filter((F.col("df") >= min_df) & (F.col("df") <= F.col("_n") * max_df)))
-    vocab_top = eligible.orderBy(F.col("df").desc(), F.col("term").asc()).limit(max_terms)
-    # The vocabulary holds at most max_terms rows, so numbering it in one task is bounded.
-    vocab = vocab_top.select(
-        "term", "df", (F.log((1.0 + F.col("_n")) / (1.0 + F.col("df"))) + 1.0).alias("idf"),
-        (F.row_number().over(Window.orderBy(F.col("df").desc(), F.col("term").asc())) - 1).alias("term_index"))
-    raw = (terms.join(F.broadcast(vocab), "term")
+    eligible = (terms.groupBy("term").agg(F.sum("copies").alias("df")).crossJoin(n_docs)
+                .filter((F.col("df") >= min_df) & (F.col("df") <= F.col("_n") * max_df))
+                .select("term", "df", (F.log((1.0 + F.col("_n")) / (1.0 + F.col("df"))) + 1.0).alias("idf")))
+    vocab = (global_running(eligible, [F.col("df").desc(), F.col("term").asc()])
+             .select((F.col("position") - 1).alias("term_index"), "term", "df", "idf"))
+    raw = (terms.join(vocab, "term")
            .select("doc_id", "term", "term_index", ((1.0 + F.log("tf")) * F.col("idf")).alias("_w")))
     norms = raw.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
     weights = raw.join(norms, "doc_id").select("doc_id", "term", "term_index",
                                                (F.col("_w") / F.col("_norm")).alias("weight"))
-    return weights, vocab.select("term_index", "term", "df", "idf")
+    return weights, vocab

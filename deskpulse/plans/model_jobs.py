@@ -91,30 +91,41 @@ def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def cluster_quality(spark: SparkSession, tables: str) -> DataFrame:
-    metrics, _, _, _ = text_themes.evaluate_candidates(clean_table(spark, tables))
-    return metrics
+    scores, _ = text_themes.compare_groupings(clean_table(spark, tables))
+    return scores.drop("mean_rank", "chosen")
 
 
 def select_clustering(spark: SparkSession, tables: str) -> DataFrame:
-    metrics, _, _, _ = text_themes.evaluate_candidates(clean_table(spark, tables))
-    return text_themes.select_clustering(metrics)
+    scores, _ = text_themes.compare_groupings(clean_table(spark, tables))
+    return scores
 
 
 def cluster_themes(spark: SparkSession, tables: str) -> DataFrame:
     _, out = _paths(spark, tables, "themes")
-    return _write_back(spark, text_themes.cluster_themes(clean_table(spark, tables)), out)
+    _, best = text_themes.compare_groupings(clean_table(spark, tables))
+    return _write_back(spark, text_themes.cluster_themes(best), out)
 
 
 def theme_keywords(spark: SparkSession, tables: str) -> DataFrame:
-    metrics, labelled, weights, _ = text_themes.evaluate_candidates(clean_table(spark, tables))
-    k = text_themes.select_clustering(metrics).filter("chosen").select("k").first()["k"]
-    return text_themes.theme_keywords(weights, labelled[k])
+    _, best = text_themes.compare_groupings(clean_table(spark, tables))
+    return text_themes.theme_keywords(best)
 
 
 def theme_exemplars(spark: SparkSession, tables: str) -> DataFrame:
-    metrics, labelled, weights, docs = text_themes.evaluate_candidates(clean_table(spark, tables))
-    k = text_themes.select_clustering(metrics).filter("chosen").select("k").first()["k"]
-    return text_themes.theme_exemplars(weights, labelled[k], docs)
+    _, best = text_themes.compare_groupings(clean_table(spark, tables))
+    return text_themes.theme_exemplars(best)
+
+
+def publish_ticket_themes(spark: SparkSession, tables: str) -> DataFrame:
+    """Choose the best of twelve groupings of the descriptions and publish each ticket's theme,
+    with the scores of all groupings, a summary of the themes and their top terms beside it."""
+    _, out = _paths(spark, tables, "ticket_themes")
+    clean = clean_table(spark, tables)
+    scores, best = text_themes.compare_groupings(clean, text_themes.TERM_KINDS)
+    replace_table(scores, f"{out}_scores")
+    replace_table(text_themes.cluster_themes(best), f"{out}_summary")
+    replace_table(text_themes.theme_terms(best), f"{out}_terms")
+    return _write_back(spark, text_themes.ticket_themes(clean, best), out)
 
 
 def distinctive_themes(spark: SparkSession, tables: str) -> DataFrame:
