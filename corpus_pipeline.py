@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse.llm.blocks import numbered
 from deskpulse.llm.mixing import mixed_documents
 from deskpulse.llm.ngram_join import ngram_join
 from deskpulse.llm.packing import pack_documents
@@ -27,9 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group linked by four fifths of its five-word shingles."""
-    groups = ngram_join(docs, words=5, percent=80)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group linked by four fifths of its five-word shingles.
+
+    The first has the smallest ``doc_id``. Every row is compared by itself, so repeated rows and
+    rows without ``doc_id`` are kept once too.
+    """
+    rows = numbered(docs)
+    groups = ngram_join(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_row")).alias("_first")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+            .groupBy("component_id").agg(first).select("_first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

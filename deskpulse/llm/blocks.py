@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskpulse.session import ensure_checkpoint_dir
+from deskpulse.session import ensure_checkpoint_dir, shared_path
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -18,6 +19,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with a number ``_row`` of its own in every row, whatever else the rows share.
+
+    It is read back from a table in the shared folder: numbers given anew in each use could
+    differ. Columns that a use doesn't need are not read.
+    """
+    folder = shared_path(df.sparkSession, "numbered", uuid4().hex)
+    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

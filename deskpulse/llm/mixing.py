@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.llm.blocks import saved
+from deskpulse.llm.blocks import numbered, saved
 from deskpulse.llm.running import shuffled_running_total
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -38,29 +38,32 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), share
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), share: float = 1.0,
-                most_epochs: int = 3, seed: int = 0) -> DataFrame:
+                most_epochs: int = 3, seed: int = 0, keys: tuple[str, ...] = ()) -> DataFrame:
     """How many words the mix takes of each document.
 
     Takes ``doc_id``, ``text`` and ``source``; returns one row per row of ``documents`` with
     ``doc_id``, ``source``, ``size`` (words; none in null or empty texts), ``source_size``,
     ``target`` (words of its source in the mix), ``taken``, and what it consists of: ``epochs``
-    whole copies and the first ``part`` words of one more. Other columns are ignored.
+    whole copies and the first ``part`` words of one more. Columns named in ``keys`` are returned
+    too; others are ignored.
 
     Documents of a source are put in an order by hash and repeated in it until the target is
     reached, which falls inside a document as a rule. So the sum over a source is its target
-    rounded to a word. The order depends on ``doc_id``, the size and ``seed`` alone; rows equal
-    in these may change places.
+    rounded to a word. The order depends on ``doc_id``, the size and ``seed`` alone, and
+    on the text where ``doc_id`` is null; rows equal in these stand in the order of ``keys``.
     """
-    sizes = saved(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                                   .cast("long").alias("size")))
+    sizes = saved(documents.select(
+        *keys, "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("_text_key")))
     targets = source_targets(sizes, weights, share, most_epochs)
-    ordered = shuffled_running_total(sizes, ["source"], [F.col("doc_id"), F.col("size")], F.col("size"), seed)
+    ordered = shuffled_running_total(sizes, ["source"], [F.col("doc_id"), F.col("size"), F.col("_text_key")],
+                                     F.col("size"), seed, ties=keys)
     goal = F.round("target").cast("long")
     rest = F.when(F.col("source_size") > 0, goal - F.col("epochs") * F.col("source_size")).otherwise(0)
     return (ordered.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(goal / F.col("source_size"))).otherwise(0).cast("long"))
             .withColumn("part", F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("before"))).cast("long"))
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*keys, "doc_id", "source", "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + F.col("part")).alias("taken"), "epochs", "part"))
 
 
@@ -74,13 +77,14 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: documents as often as it takes them, the last one of a source cut.
 
     Returns the columns of ``documents``, with ``n_chars``, if there, for the new text.
-    Documents of which the mix takes nothing are absent. Expects each ``doc_id`` once.
+    Documents of which the mix takes nothing are absent. Every row counts
+    by itself, also those that share a ``doc_id`` or have none.
     """
-    taken = mix_sources(documents, **options).filter("taken > 0").select(
-        F.col("doc_id").alias("_id"), "size", "epochs", "part")
+    rows = numbered(documents)
+    taken = mix_sources(rows, keys=("_row",), **options).filter("taken > 0").select("_row", "size", "epochs", "part")
     copies = F.sequence(F.lit(1), F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0))
     last = (F.col("_copy") > F.col("epochs")) & (F.col("part") < F.col("size"))
-    out = (documents.join(taken, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(copies))
+    out = (rows.join(taken, "_row").withColumn("_copy", F.explode(copies))
            .withColumn("text", F.when(last, first_words(F.col("text"), F.col("part"))).otherwise(F.col("text"))))
     if "n_chars" in documents.columns:
         out = out.withColumn("n_chars", F.when(last, F.length("text").cast("long")).otherwise(F.col("n_chars")))

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from deskpulse.llm.chat_format import repair_conversations
 from deskpulse.llm.fingerprints import fingerprint_documents
 from deskpulse.llm.mixing import mix_sources, mixed_documents
@@ -89,6 +90,23 @@ def test_mix_meets_its_targets_to_the_word(spark):
     assert mixed == mix.taken.sum()
 
 
+def test_rows_that_share_or_lack_an_id_are_kept_once_and_mixed_to_the_word(spark):
+    # Made-up texts: three repeated rows, two texts under one id, copies and other texts without an id.
+    text = [" ".join(f"t{k}w{n}" for n in range(10 + k)) for k in range(8)]
+    rows = [(1, text[0])] * 3 + [(2, text[1]), (2, text[2]), (None, text[3]), (None, text[3]), (None, text[4]),
+                                 (None, text[1]), (7, text[5]), (4, text[5]), (None, None), (9, text[6])]
+    docs = _documents(spark, [(*row, "a") for row in rows])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    found = [(r.doc_id, r.text) for r in kept.collect()]
+    assert sorted(found, key=str) == sorted([(1, text[0]), (2, text[1]), (2, text[2]), (None, text[3]), (None, text[4]),
+                                             (4, text[5]), (None, None), (9, text[6])], key=str)
+    for documents in (docs, kept):
+        texts = sorted(r.text for r in documents.collect() if r.text)
+        assert sorted(r.text for r in corpus_pipeline.mix(spark, documents, "").collect()) == texts
+    half = mixed_documents(docs, share=0.5).agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0]
+    assert abs(half - sum(len((row[1] or "").split()) for row in rows) / 2) <= 0.5
+
+
 def test_packing_keeps_every_token_once(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
