@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse import config
+from deskpulse.operators.measures import _date, _ts
 
 
 def unit_hash(key: str | Column, seed: int = 42) -> Column:
@@ -31,6 +32,11 @@ def hash_split(df: DataFrame, key: str = "ticket_id", share: float = 0.8, seed:
     return df.withColumn("split", F.when(u < share, F.lit("train")).otherwise(F.lit("test")))
 
 
+def opened_from(clean: DataFrame, start=None) -> DataFrame:
+    """The tickets with an opening time, all of them or those from the day ``start`` on."""
+    return clean.filter(F.col("opened_at").isNotNull() if start is None else F.col("opened_at") >= _ts(_date(start)))
+
+
 def temporal_split(df: DataFrame, order: str = "day", share: float = 0.8,
                    partition: list[str] | None = None) -> DataFrame:
     """First floor(share x n) rows of each series by ``order`` train, the rest test."""

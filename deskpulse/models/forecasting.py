@@ -16,10 +16,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse import config
 from deskpulse.functions.labels import priority_short
-from deskpulse.models.common import temporal_split
-from deskpulse.operators.measures import _date, _ts
+from deskpulse.models.common import opened_from, temporal_split
 from deskpulse.operators.series import dense_series
 
 RIDGE_FEATURES = ["lag_1", "lag_2", "lag_7", "lag_14", "mean_7", "mean_14", "mean_30", "std_7",
@@ -28,10 +26,9 @@ HORIZONS = {"D+1": 1, "D+7": 7}
 NAIVE = ("persistence", "week_ago", "mean_7")
 
 
-def series_features(clean: DataFrame, keys: list[str] | None, start=config.SERIES_START) -> DataFrame:
-    """Dense daily series per key from ``start`` with lag features and both targets."""
-    base = clean.filter(F.col("opened_at") >= _ts(_date(start)))
-    dense = dense_series(base, keys)
+def series_features(clean: DataFrame, keys: list[str] | None, start=None) -> DataFrame:
+    """Dense daily series per key with lag features and both targets, over all days or from ``start``."""
+    dense = dense_series(opened_from(clean, start), keys)
     w = Window.partitionBy("series").orderBy("day")
 
     def mean(n):
@@ -100,7 +97,7 @@ def ridge_predictions(staged: DataFrame, alpha: float = 1.0) -> DataFrame:
 
 def rolling_origin_backtest(clean: DataFrame, keys: list[str] | None, folds: int = 4,
                             fold_days: int = 30, min_history: int = 60, share: float = 0.8,
-                            start=config.SERIES_START, alpha: float = 1.0) -> DataFrame:
+                            start=None, alpha: float = 1.0) -> DataFrame:
     """Validation predictions of every candidate over expanding-window folds.
 
     Folds are the last ``folds`` x ``fold_days`` training days of each series;
@@ -167,7 +164,7 @@ def select_champion(validation: DataFrame) -> DataFrame:
 
 
 def project_demand(clean: DataFrame, keys: list[str] | None, champions: DataFrame,
-                   start=config.SERIES_START, alpha: float = 1.0) -> DataFrame:
+                   start=None, alpha: float = 1.0) -> DataFrame:
     """Refit on all history and forecast from each series' last day for D+1 and D+7."""
     feats = series_features(clean, keys, start)
     long = long_by_horizon(feats)
@@ -208,7 +205,7 @@ def with_shares(projection: DataFrame, human_share: DataFrame) -> DataFrame:
 
 
 def holdout_predictions(clean: DataFrame, keys: list[str] | None, share: float = 0.8,
-                        start=config.SERIES_START, alpha: float = 1.0) -> DataFrame:
+                        start=None, alpha: float = 1.0) -> DataFrame:
     """Ridge forecasts for the last 20% of days of each series, fitted on the first 80%."""
     long = long_by_horizon(series_features(clean, keys, start))
     split = temporal_split(long, "day", share, partition=["series", "horizon"])
@@ -220,7 +217,7 @@ def holdout_predictions(clean: DataFrame, keys: list[str] | None, share: float =
 
 
 def bottom_up_comparison(clean: DataFrame, segments: DataFrame, share: float = 0.8,
-                         start=config.SERIES_START) -> DataFrame:
+                         start=None) -> DataFrame:
     """MAE of summed segment forecasts against one global forecast on the days both cover.
 
     ``segments`` maps ticket_id to a segment name. A segment without a row on a day adds 0 to it.
@@ -239,7 +236,7 @@ def bottom_up_comparison(clean: DataFrame, segments: DataFrame, share: float = 0
 
 
 def forecast_by_priority(clean: DataFrame, ridge_for=("P3",), min_rows: int = 40, min_test: int = 5,
-                         share: float = 0.8, start=config.SERIES_START, seed: int = 42) -> DataFrame:
+                         share: float = 0.8, start=None, seed: int = 42) -> DataFrame:
     """D+1 models per priority series: ridge for P3, one pooled shallow boosted model for
     the others (priority as a feature); series under 40 rows or 5 test rows are skipped."""
     keyed = clean.withColumn("priority_short", priority_short("priority"))
@@ -284,7 +281,7 @@ FEATURE_SETS = {
 
 
 def feature_selection(clean: DataFrame, share: float = 0.8, trees: int = 50,
-                      start=config.SERIES_START, seed: int = 42) -> DataFrame:
+                      start=None, seed: int = 42) -> DataFrame:
     """Test MAE of a D+1 boosted model per candidate feature set, and the ranked tree
     importances of the model on all features."""
     long = long_by_horizon(series_features(clean, None, start)).filter(F.col("horizon") == "D+1")

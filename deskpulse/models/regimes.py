@@ -16,16 +16,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse import config
-from deskpulse.models.common import encoder_pipeline, fill_categories
-from deskpulse.operators.measures import _date, _ts
+from deskpulse.models.common import encoder_pipeline, fill_categories, opened_from
 
 REGIME_CATEGORICAL = ["priority", "product", "category", "team", "opened_by", "status", "close_code"]
 REGIME_NUMERIC = ["hour", "weekday", "log_duration", "has_parent", "eligible"]
 
 
-def regime_frame(clean: DataFrame, start=config.SERIES_START) -> DataFrame:
-    base = clean.filter(F.col("opened_at") >= _ts(_date(start))).select(
+def regime_frame(clean: DataFrame, start=None) -> DataFrame:
+    base = opened_from(clean, start).select(
         "ticket_id", *REGIME_CATEGORICAL,
         F.hour("opened_at").cast("double").alias("hour"),
         F.weekday("opened_at").cast("double").alias("weekday"),
@@ -79,7 +77,7 @@ def name_regimes(labelled: DataFrame, priority: str = "2 - Alta") -> DataFrame:
         .when(F.col("_p2_rank") == 1, F.lit("critical_tail")).otherwise(F.lit("general")).alias("regime")))
 
 
-def cluster_regimes(clean: DataFrame, k: int = 3, starts: int = 10, start=config.SERIES_START,
+def cluster_regimes(clean: DataFrame, k: int = 3, starts: int = 10, start=None,
                     model_dir: str | None = None) -> DataFrame:
     """One row per ticket: cluster number, regime name and distance to its centre."""
     frame = regime_frame(clean, start)
@@ -96,7 +94,7 @@ def cluster_regimes(clean: DataFrame, k: int = 3, starts: int = 10, start=config
                     _distance_to_centre(model).alias("distance")))
 
 
-def choose_k(clean: DataFrame, ks=range(2, 11), start=config.SERIES_START, seed: int = 0) -> DataFrame:
+def choose_k(clean: DataFrame, ks=range(2, 11), start=None, seed: int = 0) -> DataFrame:
     """Within-cluster cost and silhouette for each k, over all tickets.
 
     Spark's silhouette for squared Euclidean distance uses per-cluster
@@ -114,7 +112,7 @@ def choose_k(clean: DataFrame, ks=range(2, 11), start=config.SERIES_START, seed:
     return clean.sparkSession.createDataFrame(rows, "k int, cost double, silhouette double")
 
 
-def pca_variance(clean: DataFrame, target: float = 0.90, start=config.SERIES_START) -> DataFrame:
+def pca_variance(clean: DataFrame, target: float = 0.90, start=None) -> DataFrame:
     """Explained variance per principal component of the scaled one-hot ticket features,
     and the number of components needed for 90%.
 

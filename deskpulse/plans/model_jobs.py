@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskpulse import config
 from deskpulse.models import duration, forecasting, regimes, risk, serving, text_themes, volume
 from deskpulse.operators import predictions, text, themes
 from deskpulse.plans.pipelines import output_root, publish_outputs, replace_table, run_steps
@@ -55,7 +56,8 @@ def predict_resolution_time(spark: SparkSession, tables: str) -> DataFrame:
 
 def cluster_regimes(spark: SparkSession, tables: str) -> DataFrame:
     models, out = _paths(spark, tables, "regimes")
-    return _write_back(spark, regimes.cluster_regimes(clean_table(spark, tables), model_dir=models), out)
+    return _write_back(spark, regimes.cluster_regimes(clean_table(spark, tables), start=config.SERIES_START,
+                                                      model_dir=models), out)
 
 
 def compare_models(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,7 +68,7 @@ def compare_models(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def choose_k(spark: SparkSession, tables: str) -> DataFrame:
-    return regimes.choose_k(clean_table(spark, tables))
+    return regimes.choose_k(clean_table(spark, tables), start=config.SERIES_START)
 
 
 def pca_variance(spark: SparkSession, tables: str) -> DataFrame:

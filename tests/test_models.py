@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from deskpulse.models import duration, regimes, risk, volume
+from deskpulse.models import duration, forecasting, regimes, risk, volume
 from deskpulse.operators import cleaning
 from deskpulse.sources.tables import read_incidents
 
@@ -51,3 +51,14 @@ def test_regimes_are_named_by_profile(spark, sf_dir):
     sizes = {r["regime"]: r["n"] for r in labels.groupBy("regime").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(sizes) == {"noise", "general", "critical_tail"}
     assert sizes["noise"] == max(sizes.values())
+
+
+def test_series_and_ticket_features_cover_all_history_unless_a_start_is_given(spark, sf_dir):
+    clean = _clean(spark, sf_dir)
+    first = clean.agg(F.to_date(F.min("opened_at"))).first()[0]
+    days = lambda **start: forecasting.series_features(clean, None, **start).agg(F.min("day"), F.sum("tickets")).first()
+    assert tuple(days()) == (first, clean.count())
+    assert regimes.regime_frame(clean).count() == clean.count()
+    recent = clean.filter("opened_at >= '2025-01-01'").count()
+    assert 0 < recent < clean.count()
+    assert days(start="2025-01-01")[1] == regimes.regime_frame(clean, "2025-01-01").count() == recent
