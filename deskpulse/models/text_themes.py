@@ -144,7 +144,7 @@ def select_clustering(metrics: DataFrame) -> DataFrame:
     return scored.withColumn("chosen", F.row_number().over(best) == 1)
 
 
-def compare_groupings(clean: DataFrame, kinds: Iterable[str] = ("words 1-2",), ks: Iterable[int] = CANDIDATE_KS,
+def compare_groupings(clean: DataFrame, kinds: Iterable[str] = tuple(TERM_KINDS), ks: Iterable[int] = CANDIDATE_KS,
                       seed: int = 42) -> tuple[DataFrame, Grouping]:
     """Group the descriptions by each kind of terms and each number of clusters.
 

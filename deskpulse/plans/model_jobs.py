@@ -123,7 +123,7 @@ def publish_ticket_themes(spark: SparkSession, tables: str) -> DataFrame:
     with the scores of all groupings, a summary of the themes and their top terms beside it."""
     _, out = _paths(spark, tables, "ticket_themes")
     clean = clean_table(spark, tables)
-    scores, best = text_themes.compare_groupings(clean, text_themes.TERM_KINDS)
+    scores, best = text_themes.compare_groupings(clean)
     replace_table(scores, f"{out}_scores")
     replace_table(text_themes.cluster_themes(best), f"{out}_summary")
     replace_table(text_themes.theme_terms(best), f"{out}_terms")

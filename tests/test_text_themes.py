@@ -26,6 +26,14 @@ def test_planted_topics_are_found_by_all_kinds_of_terms(spark):
     assert sum(r["size"] for r in summary) == 92 and all(r["exemplar_text"] for r in summary)
 
 
+def test_all_kinds_of_terms_compete_unless_some_are_named(spark):
+    pick = random.Random(5)
+    rows = [(f"INC{k:03}", " ".join(pick.sample(TOPICS[k % 3], 3))) for k in range(30)]
+    scores, best = text_themes.compare_groupings(spark.createDataFrame(rows, "ticket_id string, description string"), ks=(3,))
+    assert {r.terms for r in scores.collect()} == set(text_themes.TERM_KINDS)
+    assert scores.filter("chosen").first().terms == best.kind
+
+
 def test_every_term_of_two_tickets_has_a_weight(spark):
     docs = spark.createDataFrame([(k, f"common term{k // 2}") for k in range(80000)], "doc_id long, clean_text string")
     weights, vocabulary = tfidf(docs, ngram=(1, 1))
