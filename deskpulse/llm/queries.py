@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deskpulse.llm.chat_format import repair_conversations
+from deskpulse.llm.decontamination import find_benchmark_words
 from deskpulse.llm.fingerprints import fingerprint_documents
 from deskpulse.llm.mixing import mix_sources
 from deskpulse.llm.near_vectors import near_vectors
@@ -80,3 +82,10 @@ def secret_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how they tell an edited copy from another text."""
     return fingerprint_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand in benchmark items, and a digest of those items' ids."""
+    found = find_benchmark_words(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
