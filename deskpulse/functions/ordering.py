@@ -86,3 +86,22 @@ def quantiles_by_key_and_total(df: DataFrame, key: str, value: str, probs: dict[
     return (per_key.withColumn("_total", F.lit(False))
             .unionByName(total.drop("_all").withColumn(key, F.lit(None).cast(df.schema[key].dataType))
                          .withColumn("_total", F.lit(True))))
+
+
+def ranked_by_hash(df: DataFrame, group: str, key: str, seed: int = 42) -> DataFrame:
+    """Add ``rank``, each row's exact place (from 1) in a random order of its group, and ``of``, the group's size.
+
+    The order is that of a hash of ``key``, so the same rows get the same ranks in any layout. Rows are
+    ranked inside slices of the hash's range; counts per slice, at most 65,536 for a group, give
+    the ranks at which slices begin. So no task sorts a whole group. Rows without a group
+    are left out.
+    """
+    mark = F.xxhash64(F.col(key), F.lit(seed))
+    rows = df.withColumns({"_mark": mark, "_slice": F.shiftright(mark, 48)})
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+              .select(group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"), F.sum("_n").over(whole).alias("of")))
+    inside = F.row_number().over(Window.partitionBy(group, "_slice").orderBy("_mark", key))
+    return (rows.withColumn("_inside", inside).join(starts, [group, "_slice"])
+            .select(*df.columns, (F.col("_start") + F.col("_inside")).alias("rank"), "of"))

@@ -17,8 +17,9 @@ from deskpulse.functions.ordering import global_running
 
 URL_RE = r"(https?://\S+|www\.\S+)"
 EMAIL_RE = r"\S+@\S+"
-# Ticket numbers, configuration items and host names such as srv-api-pagto-029.
-ID_RE = r"\b(inc\d+|ic\d+|srv-[a-z0-9-]+|[a-z]+-\d+[a-z0-9-]*|\d+[a-z]+\d*)\b"
+# What ids of tickets, items, teams and hosts begin with; a number follows, as in srv-api-pagto-029 or INC 12.
+ID_PREFIXES = ("inc", "ic", "team", "vm", "srv", "host", "id")
+ID_RE = rf"\b(?:{'|'.join(ID_PREFIXES)})(?:[-_][a-z]+)*[-_ ]?\d[a-z0-9_-]*"
 
 
 def _stop_array(stop_words) -> Column:

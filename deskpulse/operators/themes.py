@@ -12,7 +12,8 @@ from deskpulse.functions.labels import hours_between, is_auto
 from deskpulse.functions.numeric import pct, quantile
 from deskpulse.functions.ordering import grouped_quantiles
 from deskpulse.operators.cleaning import latest_rows
-from deskpulse.operators.measures import _date, _ts, opened_between
+from deskpulse.operators.measures import _date, _ts, opened_between, slice_tickets
+from deskpulse.operators.recurrence import theme_repeat_rate
 
 P2 = "2 - Alta"
 
@@ -114,14 +115,17 @@ def addressable_volume(tickets: DataFrame, saturation=()) -> DataFrame:
                       .cast("long").alias("addressable"))
 
 
-def theme_priority_matrix(tickets: DataFrame, risk: DataFrame, min_scores: int = 5) -> DataFrame:
+def theme_priority_matrix(tickets: DataFrame, risk: DataFrame, min_scores: int = 5, ref=config.DEFAULT_REF,
+                          days: int = 30) -> DataFrame:
     """Themes placed in quadrants of volume against mean risk (or high-priority share).
 
+    Counts tickets opened in the ``days`` ending at ``ref``.
+
     Mean predicted risk is used when at least max(2, half the themes) have 5 or
     more scored tickets; otherwise the share of P1/P2 tickets. Quadrants split at
     the medians of both axes.
     """
-    base = tickets.filter(F.col("theme_cluster").isNotNull()).join(
+    base = slice_tickets(tickets, ref, days).filter(F.col("theme_cluster").isNotNull()).join(
         risk.select("ticket_id", "probability"), "ticket_id", "left")
     per = base.groupBy("theme_cluster").agg(
         F.count(F.lit(1)).alias("n"),
@@ -146,17 +150,23 @@ def theme_priority_matrix(tickets: DataFrame, risk: DataFrame, min_scores: int =
                                             quadrant.alias("quadrant"))
 
 
-def root_cause_backlog(tickets: DataFrame, repeat: DataFrame, ref=config.DEFAULT_REF,
+def root_cause_backlog(tickets: DataFrame, ref=config.DEFAULT_REF, days: int = 30, min_tickets: int = 10,
                        saturation=(), exact: bool = True) -> DataFrame:
     """Score themes for root-cause work from breach, repeat, child, saturation,
-    priority, growth and volume signals; high at 5 points, medium at 3."""
+    priority, growth and volume signals; high at 5 points, medium at 3.
+
+    Only tickets opened in the ``days`` ending at ``ref`` count. Breach and repeat rates are null
+    where fewer than ``min_tickets`` tickets stand behind them. Growth compares the last week
+    with the three weeks before it.
+    """
     ref = _date(ref)
-    base = tickets.filter(F.col("theme_cluster").isNotNull())
+    base = slice_tickets(tickets, ref, days).filter(F.col("theme_cluster").isNotNull())
+    repeat = theme_repeat_rate(base, base, min_tickets=min_tickets)
     profile = theme_profile(base, saturation, exact)
-    recent = F.col("opened_at") >= _ts(ref - dt.timedelta(days=6))
+    recent, eligible = F.col("opened_at") >= _ts(ref - dt.timedelta(days=6)), F.count_if(F.col("sla_eligible") == "SIM")
     window = opened_between(ref - dt.timedelta(days=27), ref + dt.timedelta(days=1))
     extra = base.groupBy("theme_cluster").agg(
-        pct(F.count_if(F.col("sla_breached") == 1), F.count_if(F.col("sla_eligible") == "SIM")).alias("breach_pct"),
+        F.when(eligible >= min_tickets, pct(F.count_if(F.col("sla_breached") == 1), eligible)).alias("breach_pct"),
         pct(F.count_if(F.col("priority").isin(list(config.HIGH_PRIORITIES))), F.count(F.lit(1))).alias("high_pct"),
         (F.count_if(window & recent) / 7.0).alias("_recent"),
         (F.count_if(window & ~recent) / 21.0).alias("_base"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskpulse import config
-from deskpulse.models import duration, forecasting, regimes, risk, serving, text_themes, volume
+from deskpulse.models import aging, duration, forecasting, regimes, risk, serving, text_themes, training_set, volume
 from deskpulse.operators import predictions, text, themes
 from deskpulse.plans.pipelines import output_root, publish_outputs, replace_table, run_steps
 from deskpulse.plans.ticket_jobs import clean_table
@@ -46,6 +46,20 @@ def score_breach_risk(spark: SparkSession, tables: str) -> DataFrame:
     return _write_back(spark, risk.score_breach_risk(clean_table(spark, tables), model_dir=models), out)
 
 
+def breach_training_set(spark: SparkSession, tables: str) -> DataFrame:
+    _, out = _paths(spark, tables, "breach_training_set")
+    return _write_back(spark, training_set.breach_training_set(clean_table(spark, tables)), out)
+
+
+def rescore_open_tickets(spark: SparkSession, tables: str, ref=config.DEFAULT_REF) -> DataFrame:
+    """Hourly risk of the open tickets of a day, kept by day: a rerun replaces that day alone."""
+    _, out = _paths(spark, tables, "open_ticket_risk")
+    scores = aging.rescore_open_tickets(clean_table(spark, tables), ref)
+    (scores.withColumns({"scored_at": F.current_timestamp(), "day": F.to_date("as_of")}).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out))
+    return spark.read.schema(scores.schema.add("day", "date")).parquet(out).filter(F.col("day") == F.lit(ref).cast("date")).drop("day")
+
+
 def predict_resolution_time(spark: SparkSession, tables: str) -> DataFrame:
     models, out = _paths(spark, tables, "duration_predictions")
     preds = _write_back(spark, duration.predict_resolution_time(clean_table(spark, tables),

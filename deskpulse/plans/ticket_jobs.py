@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.features import ticket_features as _ticket_features
 from deskpulse.functions.features import with_ticket_features
-from deskpulse.operators import (cleaning, evaluation, handover, lights, marts, measures, predictions,
+from deskpulse.operators import (backlog, cleaning, evaluation, handover, lights, marts, measures, predictions,
                                  quality, recurrence, scorecards, series, themes, trends)
 from deskpulse.plans.pipelines import output_root
 from deskpulse.sources.tables import read_incidents, read_table
@@ -346,12 +346,16 @@ def status_lights(spark: SparkSession, tables: str) -> DataFrame:
     return lights.status_lights(clean_table(spark, tables), _themed(spark, tables))
 
 
+def team_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    return backlog.team_backlog(clean_table(spark, tables))
+
+
 def theme_priority_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return themes.theme_priority_matrix(_labelled(spark, tables), _latest_scores(spark, tables))
 
 
 def root_cause_backlog(spark: SparkSession, tables: str) -> DataFrame:
-    return themes.root_cause_backlog(_labelled(spark, tables), theme_repeat_rate(spark, tables))
+    return themes.root_cause_backlog(_labelled(spark, tables))
 
 
 # ---------------------------------------------------------------- scorecards and shifts
