@@ -145,6 +145,8 @@ def find_benchmark_words(documents: DataFrame, benchmark: DataFrame, window: int
              .join(windows.select(named.alias("_list"), "items").distinct(), "_list")
              .select("_lists", F.explode_outer("items").alias("_item"))
              .groupBy("_lists").agg(F.array_sort(F.collect_set("_item")).alias("items")))
-    return judged.join(lists, "_lists", "left").select(
+    # Documents without hits share one empty list, so they stay out of the join.
+    listed = judged.filter(F.size("_lists") > 0).join(lists, "_lists").select(*judged.columns, "items")
+    return listed.union(judged.filter(F.size("_lists") == 0).withColumn("items", F.lit(None))).select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), covered(F.col("hits")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"), "hits")
