@@ -95,7 +95,8 @@ def candidate_groups(documents: DataFrame, words: int, percent: int) -> tuple[Da
     n = partitions(documents)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few texts at a time: a text has up to ten keys for each of its words.
+        for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
             ids, sizes, digests, keys, owners = [], [], [], [], []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 grams = shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"", words)
