@@ -54,17 +54,37 @@ def global_running(df: DataFrame, order: list[Column], sums: dict[str, Column] |
     return out
 
 
-def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def _running_counts(counts: DataFrame, keys: list[str], slices: int) -> DataFrame:
+    """``_upto`` and ``_n`` of ``grouped_quantiles``, with the windows cut to slices of a group's values.
+
+    Approximate quantiles only say where to cut; counts per slice give the exact rank at which each begins.
+    """
+    cuts = counts.groupBy(*keys).agg(F.percentile_approx("_x", [k / slices for k in range(1, slices)], 10 * slices).alias("_cuts"))
+    dealt = (counts.join(F.broadcast(cuts), keys)
+             .withColumn("_slice", F.size(F.filter("_cuts", lambda cut: cut < F.col("_x")))).drop("_cuts"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy(*keys, "_slice").agg(F.sum("_c").alias("_s"))
+              .select(*keys, "_slice", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_start"), F.sum("_s").over(group).alias("_n")))
+    inside = Window.partitionBy(*keys, "_slice").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    return (dealt.withColumn("_inside", F.sum("_c").over(inside)).join(starts, [*keys, "_slice"])
+            .select(*keys, "_x", "_c", (F.col("_start") + F.col("_inside")).alias("_upto"), "_n"))
+
+
+def grouped_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float], slices: int = 1) -> DataFrame:
     """Exact quantiles (linear interpolation between closest ranks) per group.
 
     Equal values are counted before the shuffle, so a value that most rows share is one row;
     a running sum over the counts then gives the ranks. Returns one row per group with its
     count of values ``n`` and one column per entry of ``probs``. Groups without values are absent.
+
+    With more than one of ``slices``, a group's distinct values are spread over so many tasks; use that
+    for continuous values in few groups. Keys must not be null then.
     """
     counts = (df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
               .groupBy(*keys, "_x").agg(F.count(F.lit(1)).alias("_c")))
     group = Window.partitionBy(*keys)
-    ranked = (counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = _running_counts(counts, keys, slices) if slices > 1 else (counts.withColumn("_upto", F.sum("_c").over(group.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)))
               .withColumn("_n", F.sum("_c").over(group)))
     at, ranks = [], {}
     for name, p in probs.items():

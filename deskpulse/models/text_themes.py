@@ -19,7 +19,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.operators.text import clean_descriptions, clean_text, tfidf
+from deskpulse.operators.text import clean_descriptions, clean_text, document_terms, tfidf
 from deskpulse.session import ensure_checkpoint_dir
 
 CANDIDATE_KS = (4, 8, 10, 12)
@@ -35,12 +35,13 @@ PLACES = 1 << 16
 
 @dataclass
 class Grouping:
-    """Texts (doc_id, clean_text, copies), their term weights, and their cluster labels."""
+    """Texts (doc_id, clean_text, copies), their term weights and the terms' own, and their cluster labels."""
 
     kind: str
     k: int
     docs: DataFrame
     weights: DataFrame
+    vocabulary: DataFrame
     labels: DataFrame
 
 
@@ -158,7 +159,7 @@ def compare_groupings(clean: DataFrame, kinds: Iterable[str] = tuple(TERM_KINDS)
         vectors = document_vectors(docs, weights, max(1, min(vocabulary.count(), PLACES))).cache()
         for k in ks:
             labels = fit_themes(vectors, k, seed).cache()
-            tried[kind, k] = Grouping(kind, k, docs, weights, labels)
+            tried[kind, k] = Grouping(kind, k, docs, weights, vocabulary, labels)
             scores.append((kind, k, *cluster_quality(weights, labels)))
         vectors.unpersist()
     found = select_clustering(clean.sparkSession.createDataFrame(
@@ -207,8 +208,41 @@ def cluster_themes(best: Grouping) -> DataFrame:
     return theme_keywords(best).join(exemplars, "theme", "left").select(F.lit(best.k).alias("k"), "*")
 
 
+def text_labels(best: Grouping) -> DataFrame:
+    """(clean_text, cluster) of every distinct text."""
+    return best.docs.join(best.labels.select("doc_id", "cluster"), "doc_id").select("clean_text", F.col("cluster").cast("long"))
+
+
+def theme_centres(best: Grouping) -> DataFrame:
+    """(terms, cluster, term, idf, value): all that is needed to place further texts."""
+    return centroids(best.weights, best.labels).join(best.vocabulary.select("term", "idf"), "term").select(
+        F.lit(best.kind).alias("terms"), F.col("cluster").cast("long").alias("cluster"), "term", "idf", "value")
+
+
+def assign_themes(tickets: DataFrame, texts: DataFrame, centres: DataFrame) -> DataFrame:
+    """(ticket_id, cluster) of further tickets by the themes that ``text_labels`` and ``theme_centres`` hold.
+
+    A text that has a theme keeps it; any other takes the theme with the nearest centre. Tickets
+    whose cleaned description is empty are absent. Nothing is fitted.
+    """
+    docs = distinct_texts(tickets)
+    kind = TERM_KINDS[centres.select("terms").first()[0]]
+    fresh = docs.join(texts, "clean_text", "left_anti")
+    idf = centres.select("term", "idf").distinct()
+    raw = (document_terms(fresh, kind["analyzer"], kind["ngram"]).join(idf, "term")
+           .select("doc_id", "term", ((1.0 + F.log("tf")) * F.col("idf")).alias("_w")))
+    norms = raw.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("_w") * F.col("_w"))).alias("_norm"))
+    products = (raw.join(centres.select("term", "cluster", "value"), "term").groupBy("doc_id", "cluster")
+                .agg(F.sum(F.col("_w") * F.col("value")).alias("_xc")).join(norms, "doc_id"))
+    # One row per theme. The nearest centre c has the largest xc - cc / 2.
+    lengths = centres.groupBy("cluster").agg(F.sum(F.col("value") * F.col("value")).alias("_cc"))
+    near = F.coalesce(F.col("_xc") / F.col("_norm"), F.lit(0.0)) - F.col("_cc") / 2
+    nearest = (fresh.select("doc_id", "clean_text").crossJoin(F.broadcast(lengths)).join(products, ["doc_id", "cluster"], "left")
+               .groupBy("clean_text").agg(F.max_by("cluster", F.struct(near, -F.col("cluster"))).alias("cluster")))
+    return (clean_descriptions(tickets).join(texts.unionByName(nearest), "clean_text").select("ticket_id", "cluster"))
+
+
 def ticket_themes(clean: DataFrame, best: Grouping) -> DataFrame:
     """(ticket_id, description, cluster) of every ticket whose cleaned description is not empty."""
-    texts = best.docs.join(best.labels.select("doc_id", "cluster"), "doc_id").select("clean_text", F.col("cluster").cast("long"))
     return (clean.select("ticket_id", "description", clean_text("description").alias("clean_text"))
-            .join(texts, "clean_text").select("ticket_id", "description", "cluster"))
+            .join(text_labels(best), "clean_text").select("ticket_id", "description", "cluster"))

@@ -15,6 +15,7 @@ from deskpulse.models import aging, duration, forecasting, regimes, risk, servin
 from deskpulse.operators import predictions, text, themes
 from deskpulse.plans.pipelines import output_root, publish_outputs, replace_table, run_steps
 from deskpulse.plans.ticket_jobs import clean_table
+from deskpulse.session import is_written
 from deskpulse.sources.tables import read_table
 
 
@@ -106,42 +107,57 @@ def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return weights.select(F.col("doc_id").alias("ticket_id"), "term", "term_index", "weight")
 
 
+def publish_ticket_themes(spark: SparkSession, tables: str) -> DataFrame:
+    """Choose the best of twelve groupings of the descriptions and publish each ticket's theme.
+
+    Beside it stand the scores of all groupings, a summary of the themes, their top terms and typical
+    texts, and what is needed to give further tickets a theme.
+    """
+    _, out = _paths(spark, tables, "ticket_themes")
+    clean = clean_table(spark, tables)
+    scores, best = text_themes.compare_groupings(clean)
+    parts = {"scores": scores, "summary": text_themes.cluster_themes(best), "terms": text_themes.theme_terms(best),
+             "exemplars": text_themes.theme_exemplars(best), "texts": text_themes.text_labels(best),
+             "centres": text_themes.theme_centres(best)}
+    for part, rows in parts.items():
+        replace_table(rows, f"{out}_{part}")
+    return _write_back(spark, text_themes.ticket_themes(clean, best), out)
+
+
+def _published_themes(spark: SparkSession, tables: str, part: str) -> DataFrame:
+    """A table that ``publish_ticket_themes`` wrote; themes are published first if there are none yet."""
+    _, out = _paths(spark, tables, "ticket_themes")
+    # The labels are written last.
+    if not is_written(spark, out):
+        publish_ticket_themes(spark, tables)
+    return spark.read.parquet(f"{out}_{part}")
+
+
 def cluster_quality(spark: SparkSession, tables: str) -> DataFrame:
-    scores, _ = text_themes.compare_groupings(clean_table(spark, tables))
-    return scores.drop("mean_rank", "chosen")
+    return _published_themes(spark, tables, "scores").drop("mean_rank", "chosen")
 
 
 def select_clustering(spark: SparkSession, tables: str) -> DataFrame:
-    scores, _ = text_themes.compare_groupings(clean_table(spark, tables))
-    return scores
+    return _published_themes(spark, tables, "scores")
 
 
 def cluster_themes(spark: SparkSession, tables: str) -> DataFrame:
     _, out = _paths(spark, tables, "themes")
-    _, best = text_themes.compare_groupings(clean_table(spark, tables))
-    return _write_back(spark, text_themes.cluster_themes(best), out)
+    return _write_back(spark, _published_themes(spark, tables, "summary"), out)
 
 
-def theme_keywords(spark: SparkSession, tables: str) -> DataFrame:
-    _, best = text_themes.compare_groupings(clean_table(spark, tables))
-    return text_themes.theme_keywords(best)
+def refresh_themes(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the descriptions anew, then return the summary of the themes."""
+    publish_ticket_themes(spark, tables)
+    return cluster_themes(spark, tables)
 
 
-def theme_exemplars(spark: SparkSession, tables: str) -> DataFrame:
-    _, best = text_themes.compare_groupings(clean_table(spark, tables))
-    return text_themes.theme_exemplars(best)
+def theme_keywords(spark: SparkSession, tables: str) -> DataFrame:
+    return _published_themes(spark, tables, "summary").select("theme", "size", "share_pct", "label", "keywords")
 
 
-def publish_ticket_themes(spark: SparkSession, tables: str) -> DataFrame:
-    """Choose the best of twelve groupings of the descriptions and publish each ticket's theme,
-    with the scores of all groupings, a summary of the themes and their top terms beside it."""
-    _, out = _paths(spark, tables, "ticket_themes")
-    clean = clean_table(spark, tables)
-    scores, best = text_themes.compare_groupings(clean)
-    replace_table(scores, f"{out}_scores")
-    replace_table(text_themes.cluster_themes(best), f"{out}_summary")
-    replace_table(text_themes.theme_terms(best), f"{out}_terms")
-    return _write_back(spark, text_themes.ticket_themes(clean, best), out)
+def theme_exemplars(spark: SparkSession, tables: str) -> DataFrame:
+    return _published_themes(spark, tables, "exemplars")
 
 
 def distinctive_themes(spark: SparkSession, tables: str) -> DataFrame:
@@ -203,16 +219,14 @@ def score_and_log(spark: SparkSession, tables: str) -> DataFrame:
     clean = clean_table(spark, tables)
     models, out = _paths(spark, tables, "volume_score_log")
     path = f"{models}/volume_D1"
-    try:
-        model = GBTRegressionModel.load(path)
-    except Exception:
+    if not is_written(spark, f"{path}/metadata"):
         volume.forecast_daily_volume(clean, model_dir=models).count()
-        model = GBTRegressionModel.load(path)
+    model = GBTRegressionModel.load(path)
     return serving.score_and_log(model, volume.daily_feature_table(clean), out)
 
 
 MODEL_STEPS = ("forecast_daily_volume", "score_breach_risk", "forecast_shift_volume",
-               "predict_resolution_time", "cluster_regimes", "cluster_themes", "forecast_regime_demand")
+               "predict_resolution_time", "cluster_regimes", "refresh_themes", "forecast_regime_demand")
 
 
 def model_refresh(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -49,6 +50,17 @@ def shared_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *[p.strip("/") for p in parts]])
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``; any trouble but its absence is raised."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext at the configured shared checkpoint folder if needed."""
     sc = spark.sparkContext

@@ -29,27 +29,33 @@ def column_key(name: str) -> str:
     return re.sub(r"[^a-z0-9]+", "_", text).strip("_")
 
 
-def conform_columns(df: DataFrame, schema: T.StructType,
-                    aliases: dict[str, str] | None = None) -> tuple[DataFrame, list[str]]:
+def conform_columns(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None = None,
+                    yes_no: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
     """Select ``df`` into ``schema``: match names by ``column_key`` (or an alias map from
     source key to target name), cast to the declared types, add missing columns as null.
 
+    Where several columns match one name, as when files with other headings were merged, the first
+    value that is there counts. In the columns ``yes_no``, 1 and 0 become 'SIM' and 'NAO'.
+
     Returns the conformed frame and the target columns that had no source.
     """
     aliases = {column_key(k): v for k, v in (aliases or {}).items()}
-    by_key: dict[str, str] = {}
+    by_key: dict[str, list[str]] = {}
     for source in df.columns:
         key = column_key(source)
         target_key = column_key(aliases.get(key, key))
-        by_key.setdefault(target_key, source)
+        by_key.setdefault(target_key, []).append(source)
     cols, missing = [], []
     for field in schema.fields:
-        source = by_key.get(column_key(field.name))
-        if source is None:
+        sources = by_key.get(column_key(field.name), [])
+        if not sources:
             missing.append(field.name)
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{source}`").try_cast(field.dataType).alias(field.name))
+            value = F.coalesce(*[F.col(f"`{source}`").try_cast(field.dataType) for source in sources])
+            if field.name in yes_no:
+                value = F.when(value.isin("1", "1.0", "true"), "SIM").when(value.isin("0", "0.0", "false"), "NAO").otherwise(value)
+            cols.append(value.alias(field.name))
     return df.select(*cols), missing
 
 
@@ -90,18 +96,18 @@ def load_published_risk(spark: SparkSession, table: str, files: str) -> DataFram
 
 
 def conform_published(spark: SparkSession, tables: dict[str, tuple[str, str]],
-                      schemas: dict[str, T.StructType]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Conform each published table; also return one summary row per table with the
-    serving source, row count and the columns that had to be added."""
-    frames, rows = {}, []
-    summary = None
+                      schemas: dict[str, T.StructType], out: str) -> DataFrame:
+    """Write each published table below ``out`` in its fixed schema, replacing what was there.
+
+    Returns a row per table: where it came from, how many rows were written, the columns that had to
+    be added, and the values that didn't fit their type and became null.
+    """
+    summary = []
     for name, (primary, fallback) in tables.items():
         raw, source = read_with_fallback(spark, primary, fallback)
         conformed, missing = conform_columns(raw, schemas[name])
-        frames[name] = conformed
-        row = conformed.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), F.lit(source).alias("source"), "rows",
-            F.lit(", ".join(missing)).alias("missing_columns"))
-        summary = row if summary is None else summary.unionByName(row)
-        rows.append(name)
-    return frames, summary
+        conformed.write.mode("overwrite").parquet(f"{out}/{name}")
+        filled = lambda df: df.agg(F.count(F.lit(1)), *[F.count(f"`{c}`") for c in df.columns]).first()
+        given, (rows, *kept) = filled(raw)[1:], filled(spark.read.parquet(f"{out}/{name}"))
+        summary.append((name, source, rows, ", ".join(missing), max(0, sum(given) - sum(kept)) if len(given) == len(kept) else None))
+    return spark.createDataFrame(summary, "table_name string, source string, rows long, missing_columns string, lost_values long")

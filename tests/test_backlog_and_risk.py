@@ -5,16 +5,24 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from deskpulse.functions.ordering import ranked_by_hash
+from deskpulse.functions.ordering import grouped_quantiles, ranked_by_hash
 from deskpulse.models.aging import eligible_tickets, rescore_open_tickets
+from deskpulse.models.serving import score_and_log
 from deskpulse.models.training_set import breach_training_set
+from deskpulse.models.volume import DAILY_FEATURES
 from deskpulse.operators import themes
 from deskpulse.operators.evaluation import roc_auc
 from deskpulse.operators.text import clean_text
-from deskpulse.plans import model_jobs, ticket_jobs
+from deskpulse.plans import model_jobs, output_jobs, ticket_jobs
+from deskpulse.plans.pipelines import output_root
+from deskpulse.sources.published import conform_columns
 
 DAY = dt.datetime(2025, 12, 9)
 
@@ -119,3 +127,38 @@ def test_theme_matrix_uses_the_window_and_both_measures(spark):
     ("vm_12a team07 ic0000001 incidente", "incidente"), ("Conexão conexão", "conexao conexao")])
 def test_only_ids_addresses_and_urls_leave_descriptions(spark, text, clean):
     assert spark.createDataFrame([(text,)], "t string").select(clean_text("t")).first()[0] == clean
+
+
+def test_medians_in_slices_equal_plain_ones(spark):
+    rng = random.Random(2)
+    rows = [(k % 3, rng.choice([rng.random(), 0.5])) for k in range(5000)] + [(3, 1.0), (4, None)]
+    found = {r.g: (r.n, r.m, r.q) for r in grouped_quantiles(
+        spark.createDataFrame(rows, "g int, x double"), ["g"], "x", {"m": 0.5, "q": 0.9}, slices=16).collect()}
+    for g in range(4):
+        values = np.array([x for k, x in rows if k == g])
+        assert found.pop(g) == (len(values), pytest.approx(np.median(values)), pytest.approx(np.quantile(values, 0.9)))
+    assert not found
+
+
+def test_columns_of_merged_files_become_one(spark):
+    merged = spark.createDataFrame([("1", None, "5", 1), (None, "2", "x", 0)], "`Número` string, numero string, `Risco %` string, violado int")
+    schema = T.StructType().add("numero", "long").add("risco_pct", "double").add("violado", "string").add("other", "date")
+    rows, missing = conform_columns(merged, schema, yes_no=("violado",))
+    assert [tuple(r) for r in rows.collect()] == [(1, 5.0, "SIM", None), (2, None, "NAO", None)] and missing == ["other"]
+
+
+def test_conformed_tables_are_written(spark, odd_dir):
+    found = {r.table_name: r["rows"] for r in output_jobs.conform_published(spark, odd_dir).collect()}
+    for name, rows in found.items():
+        assert spark.read.parquet(f"{output_root(spark, odd_dir)}/conformed/{name}").count() == rows > 0
+
+
+def test_a_repeated_scoring_run_adds_no_rows(spark, scratch_dir):
+    days = [(dt.date(2025, 1, 1) + dt.timedelta(days=k), *[float(k % 5)] * len(DAILY_FEATURES), float(k % 5)) for k in range(40)]
+    features = spark.createDataFrame(days, ", ".join(["day date", *[f"{c} double" for c in DAILY_FEATURES], "target double"]))
+    model = GBTRegressor(labelCol="target", maxIter=1).fit(
+        VectorAssembler(inputCols=DAILY_FEATURES, outputCol="features").transform(features))
+    log = f"{scratch_dir}/score_log"
+    for rows in (30, 30, 40):
+        latest = score_and_log(model, features.orderBy("day").limit(rows), log)
+    assert spark.read.parquet(log).count() == 70 and latest.first().feature_date == days[-1][0]

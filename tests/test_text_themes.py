@@ -39,3 +39,19 @@ def test_every_term_of_two_tickets_has_a_weight(spark):
     weights, vocabulary = tfidf(docs, ngram=(1, 1))
     assert vocabulary.count() == 40000 and weights.count() == 80000
     assert vocabulary.agg({"term_index": "max"}).first()[0] == 39999
+
+
+def test_further_tickets_get_the_published_themes(spark):
+    pick = random.Random(6)
+    rows = [(f"INC{k:03}", " ".join(pick.sample(TOPICS[k % 3], 4))) for k in range(60)]
+    _, best = text_themes.compare_groupings(spark.createDataFrame(rows, "ticket_id string, description string"), ks=(3,))
+    texts, centres = text_themes.text_labels(best), text_themes.theme_centres(best)
+    known = {r.ticket_id: r.cluster for r in text_themes.assign_themes(
+        spark.createDataFrame(rows, "ticket_id string, description string"), texts, centres).collect()}
+    assert known == {r.ticket_id: r.cluster for r in text_themes.ticket_themes(
+        spark.createDataFrame(rows, "ticket_id string, description string"), best).collect()}
+    fresh = [("A", "Quota disk nowhere"), ("B", "toner jam jam"), ("C", "expired ACCOUNT user gone"), ("D", " "), ("E", None), ("F", "zyxwv")]
+    found = {r.ticket_id: r.cluster for r in text_themes.assign_themes(
+        spark.createDataFrame(fresh, "ticket_id string, description string"), texts, centres).collect()}
+    assert (found["A"], found["B"], found["C"]) == (known["INC000"], known["INC002"], known["INC001"])
+    assert set(found) == {"A", "B", "C", "F"}
