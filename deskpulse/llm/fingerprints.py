@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.blocks import partitions
 
-#: Words of one paragraph with the white space behind them, or white space that leads a text.
-PIECE = r"(?:[^\x20\x09-\x0D]++[\x20\x09]*+){1,3}+[\x0A-\x0D]*+|[\x20\x09-\x0D]++"
+#: Words of one paragraph with the blanks behind them, the break between paragraphs, or leading blanks.
+PIECE = r"(?:[^\x20\x09-\x0D]++[\x20\x09]*+){1,3}+|[\x0A-\x0D]++|[\x20\x09]++"
 #: Hexadecimal digits of a lane: sums count modulo 16 to this power.
 EXACT_DIGITS, SIGN_DIGITS = 8, 6
 _LOW = (1 << 32) - 1
@@ -47,6 +47,15 @@ def fingerprint() -> Column:
     return F.lower(F.concat(*lanes, *signed))
 
 
+def combined(mark: Column, other: Column, sign: int = 1) -> Column:
+    """The fingerprint after the pieces behind ``other`` are added, or deleted if ``sign`` is -1."""
+    lanes = [(EXACT_DIGITS * k + 1, EXACT_DIGITS) for k in range(4)]
+    lanes += [(4 * EXACT_DIGITS + SIGN_DIGITS * k + 1, SIGN_DIGITS) for k in range(64)]
+    number = lambda text, at, digits: F.conv(F.substring(text, at, digits), 16, 10).cast("long")
+    return F.lower(F.concat(*[F.lpad(F.hex(F.pmod(number(mark, at, digits) + sign * number(other, at, digits), F.lit(16**digits))), digits, "0")
+                              for at, digits in lanes]))
+
+
 def _signs(mark: Column) -> Column:
     half = 16**SIGN_DIGITS // 2
     cut = lambda k: F.conv(F.substring(mark, 4 * EXACT_DIGITS + 1 + SIGN_DIGITS * k, SIGN_DIGITS), 16, 10).cast("double")

@@ -80,12 +80,14 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Documents of which the mix takes nothing are absent. Every row counts
     by itself, also those that share a ``doc_id`` or have none.
     """
-    rows = numbered(documents)
-    taken = mix_sources(rows, keys=("_row",), **options).filter("taken > 0").select("_row", "size", "epochs", "part")
+    # In a struct, no column of the documents can meet one that is added here.
+    rows = numbered(documents.select(F.struct("*").alias("document")))
+    taken = mix_sources(rows.select("_row", "document.doc_id", "document.text", "document.source"), keys=("_row",), **options)
     copies = F.sequence(F.lit(1), F.col("epochs") + F.when(F.col("part") > 0, 1).otherwise(0))
     last = (F.col("_copy") > F.col("epochs")) & (F.col("part") < F.col("size"))
-    out = (rows.join(taken, "_row").withColumn("_copy", F.explode(copies))
-           .withColumn("text", F.when(last, first_words(F.col("text"), F.col("part"))).otherwise(F.col("text"))))
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.when(last, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*documents.columns)
+    text = F.when(last, first_words(F.col("document.text"), F.col("part"))).otherwise(F.col("document.text"))
+    out = (rows.join(taken.filter("taken > 0").select("_row", "size", "epochs", "part"), "_row")
+           .withColumn("_copy", F.explode(copies)).withColumn("_text", text))
+    changed = {"text": F.col("_text"), "n_chars": F.when(last, F.length("_text").cast("long")).otherwise(F.col("document.n_chars"))
+               if "n_chars" in documents.columns else None}
+    return out.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in documents.columns])

@@ -34,7 +34,8 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        # Special tokens are told apart by case, other words are not, so texts with such marks go whole.
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.mark = self._ids([SEPARATOR])[0]
         self.most_words = most_words
         self._forget()
@@ -91,7 +92,8 @@ class WordTokens:
             cuts = np.flatnonzero(np.diff(text, prepend=-1))
             for k, end in zip(cuts, [*cuts[1:], len(text)], strict=True):
                 per_text[text[k]].append(ids[offset[k]:offset[end]])
-        return [np.concatenate(parts) if parts else np.zeros(0, dtype="<u4") for parts in per_text]
+        return [self._ids([t.decode("utf-8", "replace")])[0] if any(mark in t.lower() for mark in self.special)
+                else np.concatenate(parts) if parts else np.zeros(0, dtype="<u4") for t, parts in zip(texts, per_text, strict=True)]
 
 
 @cache

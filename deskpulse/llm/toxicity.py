@@ -54,6 +54,14 @@ def telling_terms(documents: list[np.ndarray], weight: np.ndarray, most: int) ->
     return found[use[np.argsort(-strength[use], kind="stable")][:most]]
 
 
+def pattern_votes(text: bytes) -> tuple[int, int]:
+    """1 for shouting and for strewn symbols, else 0."""
+    sample = max(1, len(text))
+    upper = len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+    marks = len(text) - len(text.translate(None, b"!$%&*#"))
+    return int(2 * upper > sample), int(10 * marks > sample)
+
+
 @dataclass
 class Voters:
     """Word lists dealt to voters, and the patterns that others look for."""
@@ -65,20 +73,17 @@ class Voters:
     def learned(cls, documents: list[np.ndarray], labels: np.ndarray, most: int = 400) -> Voters:
         return cls(np.sort(telling_terms(documents, labels, most)), np.sort(word_hashes(" ".join(INSULTS).encode())))
 
-    def votes(self, text: bytes, found: np.ndarray) -> tuple[int, ...]:
+    def votes(self, patterns: tuple[int, int], found: np.ndarray) -> tuple[int, ...]:
         """1 for toxic, -1 for clean, 0 for no opinion, from each voter.
 
         The lexicon voters each know a part of the learned terms. The others look at how many
-        of these occur, at the fixed insults, and at shouting and strewn symbols.
+        of these occur and at the fixed insults; ``patterns`` are the votes on the text's looks.
         """
         hits = found[np.isin(found, self.lexicon, assume_unique=True)]
         own = np.bincount((hits % np.uint64(LEXICON_VOTERS)).astype(np.int64), minlength=LEXICON_VOTERS)
-        sample = max(1, len(text))
-        upper = len(text) - len(text.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
-        marks = len(text) - len(text.translate(None, b"!$%&*#"))
         return (*np.minimum(own, 1).tolist(), 1 if len(hits) >= 3 else -1 if not len(hits) else 0,
                 -1 if own[::2].sum() == 0 else 0, -1 if own[1::2].sum() == 0 else 0,
-                int(np.isin(self.insults, found).any()), int(2 * upper > sample), int(10 * marks > sample))
+                int(np.isin(self.insults, found).any()), *patterns)
 
 
 @dataclass
@@ -169,12 +174,14 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_0
             texts = list(_utf8(batch["text"]))
             marks = [shingle_set(t, 5)[:4].astype(np.int64).tolist() for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array([terms(t).tobytes() for t in texts], pa.binary()),
-                                              pa.array(marks, pa.list_(pa.int64())), batch["label"]], ["terms", "marks", "label"])
+                                              pa.array(marks, pa.list_(pa.int64())), pa.array(map(pattern_votes, texts), pa.list_(pa.int64())),
+                                              batch["label"]], ["terms", "marks", "patterns", "label"])
 
-    taught = sample.mapInArrow(prepared, "terms binary, marks array<long>, label int").orderBy(F.xxhash64("terms")).toArrow()
+    taught = sample.mapInArrow(prepared, "terms binary, marks array<long>, patterns array<long>, label int").orderBy(F.xxhash64("terms")).toArrow()
     found = [np.frombuffer(t.as_buffer(), dtype=np.uint64) for t in taught["terms"]]
     target = taught["label"].to_numpy().astype(float)
     single = distinct_rows(taught["marks"].to_pylist())
+    patterns = [taught["patterns"][int(k)].as_py() for k in single]
     found, target = [found[k] for k in single], target[single] if len(single) else np.zeros(0)
     if not target.sum():
         return LinearClassifier(np.zeros(0, dtype=np.uint64), np.zeros(0), -5.0)
@@ -182,13 +189,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_0
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            votes = np.array([voters.votes(t, terms(t)) for t in _utf8(batch["text"])], dtype=np.int64)
+            votes = np.array([voters.votes(pattern_votes(t), terms(t)) for t in _utf8(batch["text"])], dtype=np.int64)
             patterns, counts = np.unique(votes, axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(patterns.tolist(), pa.list_(pa.int32())), pa.array(counts)], ["votes", "n"])
 
     counted = (documents.select("text").mapInArrow(voted, "votes array<int>, n long")
                .groupBy("votes").agg(F.sum("n").alias("n")).orderBy("votes").toPandas())
-    own = np.array([voters.votes(b"", f) for f in found])
+    own = np.array([voters.votes(p, f) for p, f in zip(patterns, found, strict=True)])
     model = LabelModel.fitted(np.array(counted["votes"].tolist()), counted["n"].to_numpy(float), own, target)
     return LinearClassifier.fitted(found, model.posterior(own))
 

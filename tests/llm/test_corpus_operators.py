@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tempfile
 from itertools import combinations
 from zlib import crc32
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from deskpulse.llm.chat_format import repair_conversations
-from deskpulse.llm.fingerprints import fingerprint_documents
+from deskpulse.llm.fingerprints import combined, fingerprint_documents
 from deskpulse.llm.mixing import mix_sources, mixed_documents
 from deskpulse.llm.near_vectors import near_vectors
 from deskpulse.llm.ngram_join import ngram_join
@@ -111,9 +112,8 @@ def test_packing_keeps_every_token_once(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     from tokenizers import Tokenizer
 
-    texts = _texts(3, 20) + ["long " * 300, "It's <|endoftext|> \x01 odd"]
+    texts = _texts(3, 20) + ["long " * 300, "It's <|endoftext|> \x01 odd", "<|ENDOFTEXT|> a<|endoftext|>b"]
     tokenizer = Tokenizer.from_file(vocabulary)
-    tokenizer.encode_special_tokens = True
     packed = pack_documents(_documents(spark, [(k, t, "s") for k, t in enumerate(texts)]), vocabulary, 128).toPandas()
     for k, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -168,6 +168,35 @@ def test_fingerprints(spark):
     assert all(len(marks) == 1 for marks in same.values()) and len(set.union(*same.values())) == len(same)
 
 
+def test_fingerprints_ignore_the_order_of_paragraphs_and_follow_edits(spark):
+    parts = ["one two three four", "five six", "seven"]
+    texts = ["\n\n".join(parts), "\n\n".join(parts[::-1]), "\n\n".join(parts[:2]), "\n\nseven", "one two three five"]
+    marks = {r.doc_id: r.fingerprint for r in fingerprint_documents(_documents(spark, [(k, t, "s") for k, t in enumerate(texts)])).collect()}
+    assert marks[0] == marks[1] != marks[2]
+    after = spark.createDataFrame([(marks[2], marks[3], marks[0])], "a string, b string, c string").select(
+        combined(F.col("a"), F.col("b")), combined(F.col("c"), F.col("b"), -1)).first()
+    assert tuple(after) == (marks[0], marks[2])
+
+
+def test_stages_keep_columns_with_any_name(spark):
+    names = ["size", "part", "epochs", "_copy", "_row", "taken", "secrets", "clean_text", "_text", "component_id", "document", "label", "a.b"]
+    # The credential is made up for the test.
+    texts = ["password=abcd1234 and more", None, "", "w " * 100_000, " ".join(f"u{k}" for k in range(30)), "short text"]
+    docs = spark.createDataFrame([(k, t, "s", len(t or ""), *[f"{n}{k}" for n in names]) for k, t in enumerate(texts)],
+                                 ", ".join(["doc_id long, text string, source string, n_chars long", *[f"`{n}` string" for n in names]]))
+    labels = f"{tempfile.mkdtemp()}"
+    spark.createDataFrame([(k, 0, 0) for k in range(6)], "doc_id long, quality int, toxic int").write.parquet(f"{labels}/labels.parquet")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_near_duplicates, corpus_pipeline.remove_secrets, corpus_pipeline.mix):
+        out = stage(spark, docs, labels)
+        assert out.columns == docs.columns
+        rows = out.collect()
+        # The mix takes nothing of texts without words.
+        assert {r.doc_id for r in rows} == ({0, 3, 4, 5} if stage is corpus_pipeline.mix else set(range(6)))
+        assert all(r[n] == f"{n}{r.doc_id}" for r in rows for n in names)
+        assert all(len(r.text or "") == r.n_chars for r in rows)
+        assert ("abcd1234" in [r.text for r in rows if r.doc_id == 0][0]) == (stage is not corpus_pipeline.remove_secrets)
+
+
 def test_conversations_become_legal(spark):
     # Made-up turns: a reply first, two user turns in a row, an unknown role, and none at the end.
     turns = [(1, 0, "assistant", "a"), (1, 1, "user", "b"), (1, 2, "user", "c"), (1, 3, "assistant", None),
