@@ -22,7 +22,7 @@ from deskpulse.session import shared_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier scores below one half."""
+    """Documents that the toxicity classifier scores below one half; null and empty texts are clean."""
     score = toxicity_score(fit_toxicity(docs, spark.read.parquet(f"{tables_dir}/labels.parquet")))
     return docs.filter(score("text") < 0.5)
 
@@ -33,22 +33,23 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     The first has the smallest ``doc_id``. Every row is compared by itself, so repeated rows and
     rows without ``doc_id`` are kept once too.
     """
-    rows = numbered(docs)
-    groups = ngram_join(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+    rows = numbered(docs.select(F.struct("*").alias("document")))
+    groups = ngram_join(rows.select(F.col("_row").alias("doc_id"), "document.text"), words=5, percent=80)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("_unnamed"), "doc_id", "_row")).alias("_first")
-    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    kept = (groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "document.doc_id"), "_row")
             .groupBy("component_id").agg(first).select("_first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    return rows.join(kept, "_row", "left_semi").select("document.*")
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with marks in place of the secrets in their texts."""
-    kept = docs.withColumn("_text", F.col("text"))
-    scanned = scan_secrets(kept).withColumn("text", F.coalesce("clean_text", "_text"))
-    if "n_chars" in docs.columns:
-        scanned = scanned.withColumn("n_chars", F.when(F.col("clean_text").isNull(), F.col("n_chars"))
-                                     .otherwise(F.length("text").cast("long")))
-    return scanned.select(*docs.columns)
+    """All documents, with marks in place of the secrets in their texts.
+
+    Null, empty and clean texts stay as they are.
+    """
+    scanned = scan_secrets(docs.select(F.struct("*").alias("document"), "text"))
+    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return scanned.select(*[F.coalesce(changed[c], F.col(f"document.{c}")).alias(c) if c in changed else F.col(f"document.`{c}`")
+                            for c in docs.columns])
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
