@@ -19,10 +19,9 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "4",
               "spark.default.parallelism": "4",
               "spark.driver.memory": "4g",
+              "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
               "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
