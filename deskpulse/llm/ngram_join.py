@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 from math import ceil, exp, sqrt
 
@@ -19,8 +19,10 @@ from deskpulse.llm.text_hashing import mix, shingle_set
 LEVELS = [1]
 while LEVELS[-1] < 1 << 40:
     LEVELS.append(max(LEVELS[-1] + 1, LEVELS[-1] * 3 // 2))
-#: Rows that may be broadcast; a longer list is joined by a shuffle.
-BROADCAST_ROWS = 500_000
+#: Bytes of a list that may be broadcast; a longer one is joined by a shuffle.
+BROADCAST_BYTES = 16 << 20
+#: N-grams that a task holds at a time while it sends them.
+GRAMS = 1 << 19
 COLUMN_BLOCK, ROW_BLOCK = 1024, 512
 NOBODY = np.iinfo(np.int64).min
 
@@ -86,68 +88,49 @@ def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return keys[first], ids[first], edges[:, 0], edges[:, 1]
 
 
-def candidate_groups(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The documents' ``doc_id``, ``n_shingles`` and set ``digest``, and edges that cover all links.
+def _sets(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Ids and n-gram sets of the texts, as many at a time as hold about ``GRAMS`` n-grams."""
+    for batch in batches:
+        ids, grams, held = [], [], 0
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            ids.append(doc_id)
+            grams.append(shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"", words))
+            held += len(grams[-1])
+            if held >= GRAMS:
+                yield np.array(ids), grams
+                ids, grams, held = [], [], 0
+        if ids:
+            yield np.array(ids), grams
 
-    A task sends its keys to the partitions as one array each, the ids of a shared key
-    reduced to one, so that a key that very many documents share stays small.
-    """
-    n = partitions(documents)
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Few texts at a time: a text has up to ten keys for each of its words.
-        for batch in (whole.slice(k, 1000) for whole in batches for k in range(0, whole.num_rows, 1000)):
-            ids, sizes, digests, keys, owners = [], [], [], [], []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                grams = shingle_set(text.as_buffer().to_pybytes() if text.is_valid else b"", words)
-                ids.append(doc_id)
-                sizes.append(len(grams))
-                digests.append(blake2b(grams.tobytes(), digest_size=16).digest())
-                if len(grams):
-                    keys.append(signatures(grams, percent))
-                    owners.append(np.full(len(keys[-1]), doc_id, dtype=np.int64))
-            if keys:
-                key, owner, left, right = _stars(np.concatenate(keys), np.concatenate(owners))
-                part = (key % np.uint64(n)).astype(np.int64)
-                order = np.lexsort((owner, part))
-                key, owner, cuts = key[order], owner[order], np.searchsorted(part[order], np.arange(n + 1))
-                full = [p for p in range(n) if cuts[p] < cuts[p + 1]]
-                yield _rows(part=full, keys=[key[cuts[p]:cuts[p + 1]].tobytes() for p in full],
-                            owners=[owner[cuts[p]:cuts[p + 1]].tobytes() for p in full])
-                yield _rows(part=left % n, doc_id=left, near=right)
-            yield _rows(part=np.array(ids) % n, doc_id=ids, n_shingles=sizes, digest=digests)
+_SENT = {"part": pa.int64(), "keys": pa.binary(), "owners": pa.binary(), "times": pa.binary(),
+         "doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "near": pa.int64()}
+_SENT_DDL = ", ".join(f"{name} {'long' if kind == pa.int64() else 'binary'}" for name, kind in _SENT.items())
 
-    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [], []
-        for batch in batches:
-            sent = batch["keys"].is_valid()
-            for row in batch.filter(sent).select(["keys", "owners"]).to_pylist():
-                keys.append(np.frombuffer(row["keys"], dtype=np.uint64))
-                owners.append(np.frombuffer(row["owners"], dtype=np.int64))
-            rest = batch.filter(pa.compute.invert(sent))
-            yield _rows(**{c: rest[c] for c in ("doc_id", "n_shingles", "digest", "near")}, names=_FOUND)
-        if keys:
-            _, _, left, right = _stars(np.concatenate(keys), np.concatenate(owners))
-            yield _rows(doc_id=left, near=right, names=_FOUND)
 
-    usable = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = saved(usable.mapInArrow(keyed, _SENT_DDL).repartition(n, "part").mapInArrow(met, _FOUND_DDL))
-    return (found.filter("n_shingles is not null").select("doc_id", "n_shingles", "digest"),
-            found.filter("near is not null").select("doc_id", "near"))
+def _rows(**columns) -> pa.RecordBatch:
+    n = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[c], kind) if c in columns else pa.nulls(n, kind)
+                                       for c, kind in _SENT.items()], list(_SENT))
 
 
-_FOUND = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "near": pa.int64()}
-_SENT = {"part": pa.int64(), "keys": pa.binary(), "owners": pa.binary(), **_FOUND}
-_DDL = {pa.int64(): "long", pa.binary(): "binary"}
-_FOUND_DDL = ", ".join(f"{name} {_DDL[kind]}" for name, kind in _FOUND.items())
-_SENT_DDL = ", ".join(f"{name} {_DDL[kind]}" for name, kind in _SENT.items())
+def _parcels(part: np.ndarray, owners: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """One row per target partition, with everything that goes there as arrays."""
+    order = np.lexsort((owners, part))
+    targets, starts = np.unique(part[order], return_index=True)
+    cuts = [*starts.tolist(), len(part)]
+    packed = {name: [v[first:last].tobytes() for first, last in zip(cuts[:-1], cuts[1:], strict=True)]
+              for name, v in ((name, v[order]) for name, v in {"owners": owners, **values}.items())}
+    return _rows(part=targets, **packed)
 
 
-def _rows(names: dict[str, pa.DataType] = _SENT, **columns) -> pa.RecordBatch:
-    n = len(next(iter(columns.values())))
-    return pa.RecordBatch.from_arrays([
-        columns[c] if isinstance(columns.get(c), pa.Array) else pa.array(columns[c], kind) if c in columns
-        else pa.nulls(n, kind) for c, kind in names.items()], list(names))
+def _unpacked(parcels: list[pa.RecordBatch], column: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype=kind)] + [np.frombuffer(v.as_buffer(), dtype=kind)
+                                                       for batch in parcels for v in batch[column]])
+
+
+def _dealt(df: DataFrame, n: int) -> DataFrame:
+    return df.repartitionById(n, F.col("part").cast("int"))
 
 
 def _runs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -158,51 +141,86 @@ def _runs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys, owners, first, np.bincount(np.cumsum(first) - 1)[np.cumsum(first) - 1] > 1
 
 
-def shared_grams(texts: DataFrame, words: int) -> DataFrame:
-    """How many n-grams of each ``doc_id`` occur in another document of its ``family``.
+def shared_grams(documents: DataFrame, words: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``digest`` of the set, and how many of its n-grams are ``shared`` with any other text.
 
     A task settles the n-grams that it finds twice and sends one entry for them without an
-    owner, so a very common n-gram costs an entry per task.
+    owner, so a very common n-gram costs an entry per task. An n-gram travels as four bytes
+    besides its partition; where two fall together, ``shared`` is too high, never too low.
     """
-    n = partitions(texts)
+    n = partitions(documents)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 1000):
-                batch = whole.slice(k, 1000)
-                own = np.array(batch["family"].to_pylist(), dtype=np.int64).astype(np.uint64)
-                grams = [mix(shingle_set(t.as_buffer().to_pybytes() if t.is_valid else b"", words) ^ f)
-                         for t, f in zip(batch["text"], mix(own), strict=True)]
-                ids = np.repeat(batch["doc_id"].to_numpy(), [len(g) for g in grams])
-                if not len(ids):
-                    continue
-                keys, owners, first, common = _runs(np.concatenate(grams), ids)
+        for ids, grams in _sets(batches, words):
+            sizes = [len(g) for g in grams]
+            yield _rows(part=ids % n, doc_id=ids, n_shingles=sizes,
+                        digest=[blake2b(g.tobytes(), digest_size=16).digest() for g in grams])
+            if sum(sizes):
+                keys, owners, first, common = _runs(np.concatenate(grams), np.repeat(ids, sizes))
                 settled, times = np.unique(owners[common], return_counts=True)
-                yield _rows(part=settled % n, doc_id=settled, n_shingles=times)
+                yield _parcels(settled % n, settled, times=times)
                 keys, owners = keys[first], np.where(common, NOBODY, owners)[first]
-                part = (keys % np.uint64(n)).astype(np.int64)
-                order = np.lexsort((owners, part))
-                keys, owners, cuts = keys[order], owners[order], np.searchsorted(part[order], np.arange(n + 1))
-                full = [p for p in range(n) if cuts[p] < cuts[p + 1]]
-                yield _rows(part=full, keys=[keys[cuts[p]:cuts[p + 1]].tobytes() for p in full],
-                            owners=[owners[cuts[p]:cuts[p + 1]].tobytes() for p in full])
+                yield _parcels(((keys >> np.uint64(32)) % np.uint64(n)).astype(np.int64), owners, keys=keys.astype(np.uint32))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+        grams = []
+        for batch in batches:
+            came = batch["keys"].is_valid()
+            grams.append(batch.filter(came))
+            yield batch.filter(pa.compute.invert(came))
+        keys = _unpacked(grams, "keys", np.uint32)
+        if len(keys):
+            _, owners, _, common = _runs(keys, _unpacked(grams, "owners", np.int64))
+            owners, times = np.unique(owners[common & (owners != NOBODY)], return_counts=True)
+            yield _parcels(owners % n, owners, times=times)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, texts = [], []
+        for batch in batches:
+            count = batch["times"].is_valid()
+            counts.append(batch.filter(count))
+            texts.append(batch.filter(pa.compute.invert(count)).select(["doc_id", "n_shingles", "digest"]))
+        owners, which = np.unique(_unpacked(counts, "owners", np.int64), return_inverse=True)
+        total = np.bincount(which, _unpacked(counts, "times", np.int64), len(owners) + 1).astype(np.int64)
+        for batch in texts:
+            ids = batch["doc_id"].to_numpy()
+            at = np.searchsorted(owners, ids)
+            found = np.append(owners, NOBODY)[at] == ids
+            yield batch.append_column("shared", pa.array(np.where(found, total[at], 0)))
+
+    usable = documents.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    counts = _dealt(usable.mapInArrow(sent, _SENT_DDL), n).mapInArrow(counted, _SENT_DDL)
+    return _dealt(counts, n).mapInArrow(summed, "doc_id long, n_shingles long, digest binary, shared long")
+
+
+def candidate_edges(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Edges ``doc_id``, ``near`` that connect all documents which may link.
+
+    A task sends its keys to the partitions as one array each, the ids of a shared key
+    reduced to one, so that a key that very many documents share stays small.
+    """
+    n = partitions(texts)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, grams in _sets(batches, words):
+            keys = [signatures(g, percent) if len(g) else g for g in grams]
+            if sum(map(len, keys)):
+                key, owner, left, right = _stars(np.concatenate(keys), np.repeat(ids, [len(k) for k in keys]))
+                yield _parcels((key % np.uint64(n)).astype(np.int64), owner, keys=key)
+                yield _rows(part=left % n, doc_id=left, near=right)
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = []
         for batch in batches:
             came = batch["keys"].is_valid()
-            for row in batch.filter(came).select(["keys", "owners"]).to_pylist():
-                keys.append(np.frombuffer(row["keys"], dtype=np.uint64))
-                owners.append(np.frombuffer(row["owners"], dtype=np.int64))
-            rest = batch.filter(pa.compute.invert(came))
-            yield pa.RecordBatch.from_arrays([rest["doc_id"], rest["n_shingles"]], ["doc_id", "shared"])
-        if sum(map(len, keys)):
-            _, ids, _, common = _runs(np.concatenate(keys), np.concatenate(owners))
-            ids, times = np.unique(ids[common & (ids != NOBODY)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(times)], ["doc_id", "shared"])
+            sent.append(batch.filter(came))
+            yield batch.filter(pa.compute.invert(came)).select(["doc_id", "near"])
+        keys = _unpacked(sent, "keys", np.uint64)
+        if len(keys):
+            _, _, left, right = _stars(keys, _unpacked(sent, "owners", np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["doc_id", "near"])
 
-    return (texts.mapInArrow(sent, _SENT_DDL).repartition(n, "part").mapInArrow(counted, "doc_id long, shared long")
-            .groupBy("doc_id").agg(F.sum("shared").alias("shared")))
+    return _dealt(texts.mapInArrow(keyed, _SENT_DDL), n).mapInArrow(met, "doc_id long, near long")
 
 
 def overlap_links(grams: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -262,9 +280,11 @@ def _similar(overlap: np.ndarray, size: np.ndarray, other: np.ndarray, percent:
 
 
 def _with_texts(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``chosen`` with their ``text``; few are broadcast, so that texts stay where they are."""
+    """The rows of ``chosen`` with their ``text``; a short list is broadcast, so that texts stay where they are."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return texts.join(F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen, "doc_id")
+    width = F.lit(32) + (8 * F.size("blocks") if "blocks" in chosen.columns else 0)
+    short = (chosen.agg(F.sum(width)).first()[0] or 0) <= BROADCAST_BYTES
+    return texts.join(F.broadcast(chosen) if short else chosen, "doc_id")
 
 
 def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_block: int = 2048) -> DataFrame:
@@ -277,22 +297,19 @@ def ngram_join(documents: DataFrame, words: int = 5, percent: int = 80, max_bloc
     ``doc_id`` count as one document of which any part links, with the largest set's size;
     rows without ``doc_id`` are left out. Other columns are ignored.
 
-    Documents with equal sets stand as one. Those that agree on a whole block of n-gram
-    columns, as all links must, form families. A document leaves its family if too few of its
-    n-grams occur in another one there. The incidence product then runs inside a family, for
-    documents of matching size, in blocks of at most twice ``max_block`` documents.
+    A document can link only if enough of its n-grams occur elsewhere; all others are done after
+    one pass. Of those left, equal sets stand as one, and documents that agree on a whole block
+    of n-gram columns, as all links must, form families. The incidence product then runs inside a
+    family, for documents of matching size, in blocks of at most twice ``max_block`` documents.
     """
-    info, near = candidate_groups(documents, words, percent)
-    family = saved(connected_components(near).toDF("doc_id", "family"))
-    sets = (info.join(family, "doc_id").groupBy("digest", "family")
-            .agg(F.min(F.struct("doc_id", "n_shingles")).alias("_r")).select("family", "_r.*"))
+    info = saved(shared_grams(documents, words))
+    sets = saved(info.filter((F.col("n_shingles") > 0) & (100 * F.col("shared") >= percent * F.col("n_shingles")))
+                 .groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles")).alias("_r")).select("_r.*"))
+    near = candidate_edges(_with_texts(documents, sets.select("doc_id").distinct()), words, percent)
+    family = connected_components(near).toDF("doc_id", "family")
     ends = F.array(*[F.lit(float(end)) for end in LEVELS])
     level = lambda size: F.size(F.filter(ends, lambda end: end < size))
-    families = sets.groupBy("family").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-    sets = saved(sets.join(families, "family").drop("_n"))
-    possible = shared_grams(_with_texts(documents, sets.select("doc_id", "family")), words)
-    sets = sets.join(possible, "doc_id").filter(100 * F.col("shared") >= percent * F.col("n_shingles"))
-    members = sets.withColumn("level", F.explode(F.sequence(
+    members = sets.join(family, "doc_id").withColumn("level", F.explode(F.sequence(
         level(F.ceil(F.col("n_shingles") * percent / 100)), level(F.col("n_shingles")))))
     units = saved(block_pairs(members, ["family", "level"], F.col("doc_id"), max_block)
                   .groupBy("doc_id").agg(F.collect_set("block").alias("blocks")))
