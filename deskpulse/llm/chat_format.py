@@ -88,29 +88,33 @@ def repair_conversations(turns: DataFrame, opening: str = "<|{}|>\n", closing: s
     relabel, merge, or merge and relabel), ``inserted`` (empty turns put before it) and ``rendered``. The
     ``rendered`` parts of a conversation, joined by ``position``, are its training text.
 
-    Turns go by number, those without one last, equal numbers by role and text. Roles count in any
+    Turns go by number, equal numbers by role and text; those without one come last, by role. Roles count in any
     case; a null or foreign role fits none. Null texts are empty. Repeated rows count once; rows
     without ``conv_id`` are left out; other columns are ignored. A conversation is cut every ``CHUNK``
-    turn numbers, and only the cuts' cost matrices come together, so it may hold most of all rows.
+    turn numbers, and its turns without a number by role and a hash of their text. Only the cuts' cost
+    matrices come together, so it may hold most of all rows, unless most of them repeat one turn number.
     """
     role = F.lower(F.trim("role"))
     code = F.when(role == "system", "1").when(role == "user", "2").when(role == "assistant", "3").otherwise("0")
     rows = (turns.filter("conv_id is not null").select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-            .distinct().withColumn("chunk", F.coalesce(F.floor(F.col("turn") / CHUNK), F.lit(2**62)).cast("long"))
+            .distinct().withColumn("chunk", F.when(F.col("turn").isNotNull(), F.struct(
+                F.floor(F.col("turn") / CHUNK).alias("number"), F.lit("").alias("role"), F.lit(0).cast("long").alias("slice"))).otherwise(
+                F.struct(F.lit(2**62).alias("number"), F.coalesce("role", F.lit("")).alias("role"), F.shiftright(F.xxhash64("text"), 54).alias("slice"))))
             .withColumn("code", code))
     order = Window.partitionBy("conv_id", "chunk").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     rows = saved(rows.withColumn("row", F.row_number().over(order)))
     said = rows.groupBy("conv_id", "chunk").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("row", "code"))), lambda x: x["code"]), "").alias("roles"))
-    chunks = said.withColumn("costs", _stretch_costs("roles"))
-    joined = (chunks.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "roles", "costs"))).alias("parts"))
-              .withColumn("states", _stretch_states(F.transform("parts", lambda p: p["costs"]))))
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda n, p: n + F.length(p["roles"]))
-    starts = (joined.select("conv_id", "parts", "states", F.posexplode("parts").alias("k", "part"))
-              .select("conv_id", "part.chunk", "part.roles", F.get("states", F.col("k")).alias("first"),
-                      F.get("states", F.col("k") + 1).alias("last"), (F.col("k") + 1 == F.size("parts")).alias("ends"),
-                      total(F.slice("parts", F.lit(1), F.col("k"))).alias("earlier"))
-              .withColumn("path", _turn_states("roles", "first", "last"))
+    before = Window.partitionBy("conv_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    said = saved(said.withColumn("costs", _stretch_costs("roles"))
+                 .withColumn("earlier", F.coalesce(F.sum(F.length("roles")).over(before), F.lit(0))))
+    joined = (said.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("chunk", "costs"))).alias("parts"))
+              .select("conv_id", F.transform("parts", lambda p: p["chunk"]).alias("chunks"),
+                      _stretch_states(F.transform("parts", lambda p: p["costs"])).alias("states")))
+    ways = joined.select("conv_id", F.explode(F.transform("chunks", lambda chunk, k: F.struct(
+        chunk.alias("chunk"), F.get("states", k).alias("first"), F.get("states", k + 1).alias("last"),
+        (k + 1 == F.size("chunks")).alias("ends")))).alias("way")).select("conv_id", "way.*")
+    starts = (said.join(ways, ["conv_id", "chunk"]).withColumn("path", _turn_states("roles", "first", "last"))
               .select("conv_id", "chunk", "path", "ends", "earlier"))
     done = (rows.join(starts, ["conv_id", "chunk"])
             .withColumns({"before": F.get("path", F.col("row") - 1), "after": F.get("path", F.col("row")),

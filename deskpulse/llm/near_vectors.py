@@ -53,7 +53,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, hashes: int = 8,
     ``vec_id``, one of them counts; rows without one are left out.
 
     Unit vectors are hashed into several tables; vectors meet where all ``hashes`` cut
-    projections of a table agree. Crowded buckets are compared in blocks of ``max_block``
+    projections of a table agree. Equal vectors are compared as one and counted by their number. Crowded buckets are compared in blocks of ``max_block``
     rows, so none has to fit one task, and a pair counts in the first table in which it
     meets. A block returns counts and one edge per vector, never its pairs.
     """
@@ -63,7 +63,11 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, hashes: int = 8,
     usable = (rows.filter(F.col("label").isNotNull() & sound & F.exists("embedding", lambda v: v != 0))
               .groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("_v"))
               .select("vec_id", "_v.*", F.size("_v.embedding").alias("width")))
-    usable = saved(usable)
+    # Two hashes of 64 bits tell different vectors apart.
+    same = ["label", "width", "hash_a", "hash_b"]
+    usable = saved(usable.withColumns({"hash_a": F.xxhash64(F.lit(1), "embedding"), "hash_b": F.xxhash64(F.lit(2), "embedding")}))
+    classes = saved(usable.groupBy(*same).agg(F.min(F.struct("vec_id", "embedding")).alias("_first"), F.count(F.lit(1)).alias("size"))
+                    .select(*same, "size", "_first.*"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,14 +80,15 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, hashes: int = 8,
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), keys.ravel())],
                     ["vec_id", "label", "width", "keys"])
 
-    keys = usable.mapInArrow(hashed, "vec_id long, label string, width int, keys array<long>")
+    keys = classes.select("vec_id", "label", "width", "embedding").mapInArrow(hashed, "vec_id long, label string, width int, keys array<long>")
     members = keys.select("vec_id", "label", "width", F.posexplode("keys").alias("table", "bucket"))
     units = block_pairs(members, ["label", "width", "table", "bucket"], F.col("vec_id"), max_block)
-    work = units.select("vec_id", "table", "block", "side").join(usable.select("vec_id", "embedding"), "vec_id")
+    work = units.select("vec_id", "table", "block", "side").join(classes.select("vec_id", "embedding", "size"), "vec_id")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in grouped(batches):
-            x, ids, side = _matrix(block["embedding"]), block["vec_id"].to_numpy(), block["side"].to_numpy()
+            x, ids = _matrix(block["embedding"]), block["vec_id"].to_numpy()
+            side, size = block["side"].to_numpy(), block["size"].to_numpy()
             links = x @ x.T >= min_cosine
             np.fill_diagonal(links, False)
             if side[0]:
@@ -96,13 +101,17 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, hashes: int = 8,
             for earlier in range(block["table"][0].as_py()):
                 links &= met[:, None, earlier] != met[None, :, earlier]
             yield pa.RecordBatch.from_arrays([
-                pa.array(ids), pa.array(links.sum(axis=1)), pa.array(smallest_linked(links, ids))],
+                pa.array(ids), pa.array(links @ size[near]), pa.array(smallest_linked(links, ids))],
                 ["vec_id", "links", "root"])
 
     found = saved(by_block(work).mapInArrow(compared, "vec_id long, links long, root long"))
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     parts = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
-    return (rows.select("vec_id").distinct().join(counts, "vec_id", "left").join(parts, "vec_id", "left")
+    linked = (classes.join(counts, "vec_id", "left").join(parts, "vec_id", "left")
+              .select(*same, (F.coalesce("n_links", F.lit(0)) + F.col("size") - 1).alias("n_links"),
+                      F.coalesce("component", "vec_id").alias("component")))
+    members = usable.select("vec_id", *same).join(linked, same).select("vec_id", "n_links", "component")
+    return (rows.select("vec_id").distinct().join(members, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component", "vec_id").alias("component_id"),
                     (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept")))
