@@ -208,6 +208,25 @@ def test_conversations_become_legal(spark):
         assert re.fullmatch("s?(ua)+", "".join(r[0] for r in roles)) and text.count("<|end|>") == len(roles)
 
 
+def test_equal_vectors_are_compared_once_and_all_counted(spark):
+    base, near, far = [1.0, 2.0, 3.0, 4.0], [1.0, 2.0, 3.0, 4.1], [4.0, -3.0, 2.0, -1.0]
+    rows = ([(k, base, 1) for k in range(3000)] + [(k, near, 1) for k in range(3000, 3003)]
+            + [(k, base, 2) for k in range(4000, 4005)] + [(5000, far, 1)])
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"), max_block=100)
+    groups = found.groupBy("component_id", "n_links").count().collect()
+    assert sorted(map(tuple, groups)) == [(0, 3002, 3003), (4000, 4, 5), (5000, 0, 1)]
+
+
+def test_long_conversations_keep_all_turns_in_order(spark):
+    # Made-up turns: 5,000 legal ones, and 300 without a number behind them.
+    turns = [(1, k, ("user", "assistant")[k % 2], f"t{k}") for k in range(5000)] + [(1, None, "user", f"u{k}") for k in range(300)]
+    rows = repair_conversations(spark.createDataFrame(turns, "conv_id int, turn int, role string, text string")).toPandas().sort_values("position")
+    assert rows.position.tolist() == list(range(1, 5301))
+    assert rows.turn[:5000].tolist() == list(range(5000)) and set(rows.action[:5000]) == {"keep"}
+    # Cheapest: 298 merges and one user turn made the closing reply.
+    assert rows.action.map({"keep": 0, "merge": 1, "relabel": 2, "merge and relabel": 3}).sum() + 3 * rows.inserted.sum() == 300
+
+
 def test_classifiers_on_held_out_documents(spark, sf_dir):
     tables = [spark.read.parquet(os.path.join(os.path.dirname(sf_dir), "sf0.1", f"{name}.parquet")) for name in ("documents", "labels")]
     for classify, label, least in ((classify_toxicity, "toxic", 0.9), (classify_quality, "quality", 0.95)):
