@@ -2,21 +2,24 @@
 
 A series is any key of the clean table (regime, priority, product...). All
 series are featurised together with window functions; model fits happen per
-(series, horizon, fold) group with ``applyInPandas`` (ridge regression solved
-in NumPy, one small group per task), and the naive candidates are plain column
+(series, horizon, fold) group with ``applyInPandas`` (ridge regression or boosted
+trees in NumPy, one small group at a time), and the naive candidates are plain column
 expressions. No loop over series runs on the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskpulse.functions.labels import priority_short
+from deskpulse.models.boosting import boosted_forecast
 from deskpulse.models.common import opened_from, temporal_split
 from deskpulse.operators.series import dense_series
 
@@ -61,38 +64,51 @@ def long_by_horizon(features: DataFrame) -> DataFrame:
     return out.dropna(subset=RIDGE_FEATURES + ["target", "lag_6"])
 
 
-def _ridge_groups(alpha: float):
-    """Per group: fit ridge on rows with role 'fit', predict rows with role 'predict'."""
+def ridge_forecast(x: np.ndarray, y: np.ndarray, new: np.ndarray, alpha: float = 1.0) -> np.ndarray:
+    """Predictions at ``new`` of a ridge regression on scaled features."""
+    mu, sd = x.mean(axis=0), x.std(axis=0)
+    sd[sd == 0] = 1.0
+    xs = (x - mu) / sd
+    coef = np.linalg.solve(xs.T @ xs + alpha * np.eye(xs.shape[1]), xs.T @ (y - y.mean()))
+    return ((new - mu) / sd) @ coef + y.mean()
+
+
+def group_predictions(staged: DataFrame, forecast: Callable[..., np.ndarray], name: str, **options) -> DataFrame:
+    """One model per (series, horizon, fold): fitted on rows with role 'fit', applied to those with role 'predict'.
+
+    Predictions, never below 0, stand in the column ``name``. A group with one row to fit
+    predicts its target, one with none predicts nothing.
+    """
+    keys = ["series", "horizon", "fold"]
+
     def fit_predict(pdf: pd.DataFrame) -> pd.DataFrame:
-        fit = pdf[pdf["role"] == "fit"]
-        pred = pdf[pdf["role"] == "predict"]
-        if len(pred) == 0:
-            return pd.DataFrame(columns=["series", "horizon", "fold", "day", "ridge"])
-        if len(fit) < 2:
-            yhat = np.full(len(pred), fit["target"].mean() if len(fit) else np.nan)
+        fit, new = pdf[pdf["role"] == "fit"], pdf[pdf["role"] == "predict"]
+        y = fit["target"].to_numpy(float)
+        if len(y) < 2 or new.empty:
+            found = np.full(len(new), y[0] if len(y) else np.nan)
         else:
-            x = fit[RIDGE_FEATURES].to_numpy(float)
-            mu, sd = x.mean(axis=0), x.std(axis=0)
-            sd[sd == 0] = 1.0
-            xs = (x - mu) / sd
-            y = fit["target"].to_numpy(float)
-            ybar = y.mean()
-            coef = np.linalg.solve(xs.T @ xs + alpha * np.eye(xs.shape[1]), xs.T @ (y - ybar))
-            yhat = ((pred[RIDGE_FEATURES].to_numpy(float) - mu) / sd) @ coef + ybar
-        return pd.DataFrame({"series": pred["series"].values, "horizon": pred["horizon"].values,
-                             "fold": pred["fold"].values, "day": pred["day"].values,
-                             "ridge": np.maximum(yhat, 0.0)})
-    return fit_predict
-
+            found = forecast(fit[RIDGE_FEATURES].to_numpy(float), y, new[RIDGE_FEATURES].to_numpy(float), **options)
+        return new[[*keys, "day"]].assign(**{name: np.maximum(found, 0.0)})
 
-RIDGE_SCHEMA = "series string, horizon string, fold int, day date, ridge double"
+    return (staged.select(*keys, "day", "role", "target", *RIDGE_FEATURES).groupBy(*keys)
+            .applyInPandas(fit_predict, f"series string, horizon string, fold int, day date, {name} double"))
 
 
 def ridge_predictions(staged: DataFrame, alpha: float = 1.0) -> DataFrame:
     """Ridge forecasts for every (series, horizon, fold) group of ``staged`` rows."""
-    cols = ["series", "horizon", "fold", "day", "role", "target", *RIDGE_FEATURES]
-    return (staged.select(*cols).groupBy("series", "horizon", "fold")
-            .applyInPandas(_ridge_groups(alpha), RIDGE_SCHEMA))
+    return group_predictions(staged, ridge_forecast, "ridge", alpha=alpha)
+
+
+def _days_ahead() -> Column:
+    return F.when(F.col("horizon") == "D+1", 1).otherwise(7)
+
+
+def with_roles(split: DataFrame) -> DataFrame:
+    """Test rows to predict, and the training rows whose target was known on the first test day."""
+    first = F.min(F.when(F.col("split") == "test", F.col("day"))).over(Window.partitionBy("series", "horizon"))
+    known = first.isNull() | (F.date_add("day", _days_ahead()) <= first)
+    return (split.withColumn("role", F.when(F.col("split") == "test", "predict").when(known, "fit"))
+            .filter("role is not null").withColumn("fold", F.lit(0)))
 
 
 def rolling_origin_backtest(clean: DataFrame, keys: list[str] | None, folds: int = 4,
@@ -101,8 +117,8 @@ def rolling_origin_backtest(clean: DataFrame, keys: list[str] | None, folds: int
     """Validation predictions of every candidate over expanding-window folds.
 
     Folds are the last ``folds`` x ``fold_days`` training days of each series;
-    each fold fits on all earlier days (folds with under ``min_history`` history
-    days are skipped), so no fold sees its own future.
+    each fold fits on the earlier days whose targets were known on its first day (folds with
+    under ``min_history`` history days are skipped), so no fold sees its own future.
     """
     long = long_by_horizon(series_features(clean, keys, start))
     split = temporal_split(long, "day", share, partition=["series", "horizon"]).filter(F.col("split") == "train")
@@ -114,8 +130,8 @@ def rolling_origin_backtest(clean: DataFrame, keys: list[str] | None, folds: int
     val_start = F.col("_n") - (folds - F.col("fold") + 1) * fold_days + 1
     val_end = val_start + fold_days - 1
     staged = (indexed.crossJoin(F.broadcast(fold_table))
-              .withColumn("role", F.when(F.col("_r") < val_start, F.lit("fit"))
-                          .when(F.col("_r") <= val_end, F.lit("predict")))
+              .withColumn("role", F.when(F.col("_r") <= val_start - _days_ahead(), F.lit("fit"))
+                          .when(F.col("_r").between(val_start, val_end), F.lit("predict")))
               .filter(F.col("role").isNotNull() & (val_start - 1 >= min_history)))
     ridge = ridge_predictions(staged, alpha)
     val = staged.filter(F.col("role") == "predict").select(
@@ -209,9 +225,7 @@ def holdout_predictions(clean: DataFrame, keys: list[str] | None, share: float =
     """Ridge forecasts for the last 20% of days of each series, fitted on the first 80%."""
     long = long_by_horizon(series_features(clean, keys, start))
     split = temporal_split(long, "day", share, partition=["series", "horizon"])
-    staged = split.withColumn("role", F.when(F.col("split") == "train", F.lit("fit")).otherwise(F.lit("predict"))) \
-        .withColumn("fold", F.lit(0))
-    ridge = ridge_predictions(staged, alpha)
+    ridge = ridge_predictions(with_roles(split), alpha)
     return (split.filter(F.col("split") == "test").select("series", "horizon", "day", F.col("target").alias("actual"))
             .join(ridge.drop("fold"), ["series", "horizon", "day"]))
 
@@ -236,41 +250,26 @@ def bottom_up_comparison(clean: DataFrame, segments: DataFrame, share: float = 0
 
 
 def forecast_by_priority(clean: DataFrame, ridge_for=("P3",), min_rows: int = 40, min_test: int = 5,
-                         share: float = 0.8, start=None, seed: int = 42) -> DataFrame:
-    """D+1 models per priority series: ridge for P3, one pooled shallow boosted model for
-    the others (priority as a feature); series under 40 rows or 5 test rows are skipped."""
+                         share: float = 0.8, start=None) -> DataFrame:
+    """Errors of a D+1 model per priority: ridge for those in ``ridge_for``, shallow boosted trees for the others.
+
+    Series with fewer than ``min_rows`` days or ``min_test`` test days are skipped.
+    """
     keyed = clean.withColumn("priority_short", priority_short("priority"))
     long = long_by_horizon(series_features(keyed, ["priority_short"], start)).filter(F.col("horizon") == "D+1")
     split = temporal_split(long, "day", share, partition=["series"])
-    sizes = split.groupBy("series").agg(F.count(F.lit(1)).alias("n"),
-                                        F.count_if(F.col("split") == "test").alias("n_test"))
-    ok = sizes.filter((F.col("n") >= min_rows) & (F.col("n_test") >= min_test))
-    split = split.join(F.broadcast(ok.select("series")), "series", "left_semi")
-    ridge_rows = split.filter(F.col("series").isin(list(ridge_for)))
-    staged = ridge_rows.withColumn("role", F.when(F.col("split") == "train", F.lit("fit"))
-                                   .otherwise(F.lit("predict"))).withColumn("fold", F.lit(0))
-    ridge = ridge_predictions(staged).select("series", "day", F.col("ridge").alias("prediction"))
-    ridge_eval = (ridge_rows.filter(F.col("split") == "test").join(ridge, ["series", "day"])
-                  .withColumn("model", F.lit("ridge")))
-    others = split.filter(~F.col("series").isin(list(ridge_for)))
-    # One row per series: numbering the series keys is a bounded single-task window.
-    ids = others.select("series").distinct().withColumn(
-        "series_no", F.row_number().over(Window.orderBy("series")).cast("double"))
-    others = others.join(F.broadcast(ids), "series")
-    assembler = VectorAssembler(inputCols=RIDGE_FEATURES + ["series_no"], outputCol="features")
-    feats = assembler.transform(others)
-    gbt = GBTRegressor(featuresCol="features", labelCol="target", maxIter=100, maxDepth=3, seed=seed)
-    model = gbt.fit(feats.filter(F.col("split") == "train"))
-    gbt_eval = model.transform(feats.filter(F.col("split") == "test")).withColumn("model", F.lit("boosting"))
-    cols = ["series", "model", "target", "prediction", "persistence"]
-    evals = ridge_eval.select(*cols).unionByName(gbt_eval.select(*cols))
-    return (evals.groupBy("series", "model").agg(
-        F.count(F.lit(1)).cast("long").alias("n_test"),
+    sizes = (split.groupBy("series").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "test").alias("n_test"))
+             .filter((F.col("n") >= min_rows) & (F.col("n_test") >= min_test)))
+    staged = with_roles(split.join(sizes.select("series"), "series", "left_semi"))
+    by_ridge = F.col("series").isin(list(ridge_for))
+    found = (group_predictions(staged.filter(by_ridge), ridge_forecast, "prediction").withColumn("model", F.lit("ridge"))
+             .unionByName(group_predictions(staged.filter(~by_ridge), boosted_forecast, "prediction")
+                          .withColumn("model", F.lit("boosting"))))
+    tested = staged.filter("role = 'predict'").select("series", "day", "target", "persistence")
+    errors = tested.join(found, ["series", "day"]).groupBy("series", "model").agg(
         F.avg(F.abs(F.col("prediction") - F.col("target"))).alias("mae"),
         F.avg(F.abs(F.col("persistence") - F.col("target"))).alias("persistence_mae"))
-        .join(sizes.select("series", "n"), "series")
-        .select(F.col("series").alias("priority"), "model", F.col("n").cast("long"),
-                "n_test", "mae", "persistence_mae"))
+    return errors.join(sizes, "series").select(F.col("series").alias("priority"), "model", "n", "n_test", "mae", "persistence_mae")
 
 
 FEATURE_SETS = {

@@ -117,12 +117,12 @@ def pca_variance(clean: DataFrame, target: float = 0.90, start=None) -> DataFram
     and the number of components needed for 90%.
 
     The covariance matrix is features x features (a bounded size); the rows are
-    only aggregated, never collected.
+    only aggregated, never collected. They stay sparse: the means are taken off the covariance.
     """
     frame = regime_frame(clean, start)
     feats = feature_pipeline().fit(frame).transform(frame).select("features")
-    scaled = StandardScaler(inputCol="features", outputCol="scaled", withMean=True,
-                            withStd=True).fit(feats).transform(feats).cache()
+    scaled = StandardScaler(inputCol="features", outputCol="scaled", withMean=False,
+                            withStd=True).fit(feats).transform(feats)
     dims = len(scaled.select("scaled").first()["scaled"])
     model = PCA(k=dims, inputCol="scaled", outputCol="pcs").fit(scaled)
     explained = [float(x) for x in model.explainedVariance.toArray()]
