@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from deskpulse.llm.text_hashing import mix, shingle_set, word_hashes
 INSULTS = ("clown", "disgusting", "dumb", "freak", "idiot", "imbecile", "loser", "moron", "pathetic", "pig", "scum",
            "stupid", "trash", "ugly", "vermin", "worthless")
 LEXICON_VOTERS = 8
+#: Shingle hashes by which copies among the labelled texts are known.
+MARKS = 16
 _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
 
 
@@ -27,13 +31,20 @@ def terms(text: bytes, stem: int = 5) -> np.ndarray:
 
 
 def distinct_rows(marks: list[list[int]]) -> np.ndarray:
-    """Rows that share none of their marks with an earlier one, so that copies count once."""
-    seen: set[int] = set()
+    """Rows of which no earlier kept one has half of their marks, so that near copies count once.
+
+    The marks of a text are its smallest shingle hashes, so two texts share about as large a part of them
+    as of all their shingles. A line that different texts have in common doesn't make them copies.
+    """
+    holders: dict[int, list[int]] = defaultdict(list)
     keep = []
     for row, own in enumerate(marks):
-        if seen.isdisjoint(own):
-            keep.append(row)
-        seen.update(own)
+        shared = Counter(chain.from_iterable(holders[mark] for mark in own if mark in holders))
+        if shared and 2 * max(shared.values()) >= len(own):
+            continue
+        keep.append(row)
+        for mark in own:
+            holders[mark].append(row)
     return np.array(keep, dtype=np.int64)
 
 
@@ -164,7 +175,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_0
     """Learn the classifier; without any toxic label it finds every text clean.
 
     At most ``sample_rows`` labelled documents outside the held-out fold teach the voters their
-    words. The label model is fitted to the votes on all documents, counted by pattern. The
+    words; of near copies among them, one counts. The label model is fitted to the votes on all documents, counted by pattern. The
     classifier learns the posteriors of the sample, not its labels.
     """
     sample = labelled_sample(documents, labels, "toxic", sample_rows)
@@ -172,7 +183,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_0
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = list(_utf8(batch["text"]))
-            marks = [shingle_set(t, 5)[:4].astype(np.int64).tolist() for t in texts]
+            marks = [shingle_set(t, 5)[:MARKS].astype(np.int64).tolist() for t in texts]
             yield pa.RecordBatch.from_arrays([pa.array([terms(t).tobytes() for t in texts], pa.binary()),
                                               pa.array(marks, pa.list_(pa.int64())), pa.array(map(pattern_votes, texts), pa.list_(pa.int64())),
                                               batch["label"]], ["terms", "marks", "patterns", "label"])

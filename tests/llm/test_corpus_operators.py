@@ -22,7 +22,8 @@ from deskpulse.llm.ngram_join import ngram_join
 from deskpulse.llm.packing import pack_documents, plan_sequences
 from deskpulse.llm.quality import classify_quality
 from deskpulse.llm.secret_scan import DIGITS, find_secrets, redact, scan_secrets
-from deskpulse.llm.toxicity import classify_toxicity
+from deskpulse.llm.text_hashing import shingle_set
+from deskpulse.llm.toxicity import MARKS, classify_toxicity, distinct_rows
 from deskpulse.llm.url_filter import judge_urls
 
 WORDS = [f"w{k}" for k in range(300)]
@@ -244,3 +245,12 @@ def test_empty_tables(spark):
                   classify_toxicity(none, labels), classify_quality(none, labels),
                   pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))):
         assert frame.count() == 0
+
+
+def test_near_copies_teach_once_but_texts_with_a_common_line_all_do():
+    line = "this page is part of the archive and may be shared with anyone who asks for it"
+    texts = [" ".join(f"w{k}x{n}" for n in range(60)) + " " + line for k in range(40)]
+    copy = texts[3].replace("w3x7", "changed")
+    marks = [shingle_set(t.encode(), 5)[:MARKS].tolist() for t in [*texts, copy, "", ""]]
+    assert distinct_rows(marks).tolist() == [*range(40), 41, 42]
+    assert distinct_rows([]).tolist() == []
