@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.features import ticket_features as _ticket_features
 from deskpulse.functions.features import with_ticket_features
-from deskpulse.operators import (backlog, cleaning, evaluation, handover, lights, marts, measures, predictions,
+from deskpulse.operators import (backlog, cleaning, evaluation, fixes, handover, lights, marts, measures, predictions,
                                  quality, recurrence, scorecards, series, themes, trends)
 from deskpulse.plans.pipelines import output_root
 from deskpulse.sources.tables import read_incidents, read_table
@@ -408,3 +408,8 @@ def shift_features(spark: SparkSession, tables: str) -> DataFrame:
 
 def naive_forecasts(spark: SparkSession, tables: str) -> DataFrame:
     return series.naive_forecasts(series.lag_features(dense_series(spark, tables)))
+
+
+def suggest_fixes(spark: SparkSession, tables: str) -> DataFrame:
+    """How tickets similar to those still open were closed."""
+    return fixes.suggest_fixes(clean_table(spark, tables))
