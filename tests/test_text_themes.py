@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from deskpulse.models import text_themes
-from deskpulse.operators.text import tfidf
+from deskpulse.operators.text import tfidf, word_ngrams
 
 TOPICS = (("disk", "full", "volume", "storage", "quota", "backup"), ("login", "password", "locked", "account", "expired", "user"),
           ("printer", "paper", "toner", "tray", "jam", "driver"))
@@ -55,3 +57,22 @@ def test_further_tickets_get_the_published_themes(spark):
         spark.createDataFrame(fresh, "ticket_id string, description string"), texts, centres).collect()}
     assert (found["A"], found["B"], found["C"]) == (known["INC000"], known["INC002"], known["INC001"])
     assert set(found) == {"A", "B", "C", "F"}
+
+
+def test_ngrams_split_a_text_once(spark):
+    grams = word_ngrams(F.split("t", " "), 1, 3)
+    assert str(grams).count("split(") == 1
+    found = spark.createDataFrame([("a b c",), ("a",)], "t string").select(grams.alias("g")).collect()
+    assert [r["g"] for r in found] == [["a", "b", "c", "a b", "b c", "a b c"], ["a"]]
+
+
+def test_equal_descriptions_are_cleaned_once(spark):
+    rows = [("T3", "Disco cheio"), ("T2", "Disco cheio"), ("T1", "DISCO  cheio!"), ("T4", None), ("T5", "de 12"), ("T6", "Fila parada")]
+    tickets = spark.createDataFrame(rows, "ticket_id string, description string")
+    texts = text_themes.distinct_texts(tickets)
+    assert sorted(texts.select("clean_text", "doc_id", "copies").collect()) == [("disco cheio", "T1", 3), ("fila parada", "T6", 1)]
+    plan = texts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_join(") == 1
+    found = text_themes.with_texts(tickets, texts.select("clean_text", "copies"))
+    assert sorted(found.select("ticket_id", "description", "copies").collect()) == [
+        ("T1", "DISCO  cheio!", 3), ("T2", "Disco cheio", 3), ("T3", "Disco cheio", 3), ("T6", "Fila parada", 1)]
