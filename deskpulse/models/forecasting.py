@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.functions.labels import priority_short
 from deskpulse.models.boosting import boosted_forecast
-from deskpulse.models.common import opened_from, temporal_split
+from deskpulse.models.common import gathered, opened_from, temporal_split
 from deskpulse.operators.series import dense_series
 
 RIDGE_FEATURES = ["lag_1", "lag_2", "lag_7", "lag_14", "mean_7", "mean_14", "mean_30", "std_7",
@@ -284,7 +284,7 @@ def feature_selection(clean: DataFrame, share: float = 0.8, trees: int = 50,
     """Test MAE of a D+1 boosted model per candidate feature set, and the ranked tree
     importances of the model on all features."""
     long = long_by_horizon(series_features(clean, None, start)).filter(F.col("horizon") == "D+1")
-    split = temporal_split(long, "day", share).coalesce(1).cache()
+    split = gathered(temporal_split(long, "day", share), "day").cache()
     spark = clean.sparkSession
     rows = []
     importances = None

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import config
 from deskpulse.functions.labels import shift_order
-from deskpulse.models.common import temporal_split
+from deskpulse.models.common import gathered, temporal_split
 from deskpulse.operators.evaluation import regression_metrics
 from deskpulse.operators.measures import _date, _ts
 from deskpulse.operators.series import dense_series
@@ -52,8 +52,7 @@ def forecast_daily_volume(clean: DataFrame, start=config.SERIES_START, share: fl
     split = temporal_split(table, "day", share)
     # One row per day: a small table, so a single partition avoids per-task overhead
     # in each boosting iteration.
-    assembled = (VectorAssembler(inputCols=DAILY_FEATURES, outputCol="features")
-                 .transform(split).coalesce(1).cache())
+    assembled = VectorAssembler(inputCols=DAILY_FEATURES, outputCol="features").transform(gathered(split, "day")).cache()
     train = assembled.filter(F.col("split") == "train")
     test = assembled.filter(F.col("split") == "test")
     out = None
@@ -135,7 +134,7 @@ def forecast_shift_volume(clean: DataFrame, start=config.SERIES_START, share: fl
     table = (shift_feature_table(clean, start).dropna(subset=["lag_14"])
              .withColumn("label", F.col("tickets").cast("double")))
     table = VectorAssembler(inputCols=SHIFT_FEATURES, outputCol="features",
-                            handleInvalid="keep").transform(_day_split(table, share)).coalesce(1).cache()
+                            handleInvalid="keep").transform(gathered(_day_split(table, share), "day", "shift")).cache()
     train = table.filter(F.col("split") == "train").drop("split")
     fit_part = _day_split(train, 1 - validation_share, "part")
     fit_rows = fit_part.filter(F.col("part") == "train")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from deskpulse.models import forecasting, regimes
 from deskpulse.models.boosting import boosted_forecast
+from deskpulse.models.common import gathered
 from deskpulse.operators import cleaning
 from deskpulse.sources.tables import read_incidents
 
@@ -65,3 +66,10 @@ def test_components_equal_those_of_the_dense_matrix(spark, odd_dir):
     values = np.linalg.eigvalsh(np.cov((x / np.where(spread > 0, spread, 1)).T))[::-1]
     found = [r["explained"] for r in regimes.pca_variance(clean).orderBy("component").collect()]
     assert found == pytest.approx(values / values.sum(), abs=1e-6)
+
+
+def test_gathering_a_series_leaves_earlier_steps_spread(spark):
+    rows = spark.range(0, 80, 1, 8).withColumn("task", F.spark_partition_id())
+    found = gathered(rows, "id")
+    assert found.rdd.getNumPartitions() == 1
+    assert [(r["id"], r["task"]) for r in found.collect()] == [(k, k // 10) for k in range(80)]
