@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskpulse.models.common import encoder_pipeline, fill_categories, opened_from
+from deskpulse.models.common import encoder_pipeline, fill_categories, laid_out, opened_from
 
 REGIME_CATEGORICAL = ["priority", "product", "category", "team", "opened_by", "status", "close_code"]
 REGIME_NUMERIC = ["hour", "weekday", "log_duration", "has_parent", "eligible"]
@@ -82,7 +82,7 @@ def cluster_regimes(clean: DataFrame, k: int = 3, starts: int = 10, start=None,
     """One row per ticket: cluster number, regime name and distance to its centre."""
     frame = regime_frame(clean, start)
     prep = feature_pipeline().fit(frame)
-    features = prep.transform(frame).select("ticket_id", "priority", "features").cache()
+    features = laid_out(prep.transform(frame).select("ticket_id", "priority", "features"))
     model = best_kmeans(features, k, seeds=range(starts))
     if model_dir:
         prep.write().overwrite().save(f"{model_dir}/regime_features")
@@ -101,7 +101,7 @@ def choose_k(clean: DataFrame, ks=range(2, 11), start=None, seed: int = 0) -> Da
     aggregates, so it runs over every row in linear time; no sample is needed.
     """
     frame = regime_frame(clean, start)
-    features = feature_pipeline().fit(frame).transform(frame).select("features").cache()
+    features = laid_out(feature_pipeline().fit(frame).transform(frame).select("ticket_id", "features"))
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
                                     distanceMeasure="squaredEuclidean")
     rows = []
