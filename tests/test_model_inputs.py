@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.ml import PipelineModel
 
+from deskpulse.models import risk
 from deskpulse.models.common import encoder_pipeline, laid_out
 
 
@@ -27,3 +28,15 @@ def test_training_rows_are_laid_out_by_cores_and_cut_from_their_source(spark):
     assert rows.rdd.getNumPartitions() == 2 * spark.sparkContext.defaultParallelism
     assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(rows.collect()) == sorted(source.collect())
+
+
+def test_compared_models_share_one_encoder(spark, monkeypatch):
+    # Made-up tickets: those of team t0 breach their limit.
+    tickets = spark.range(400).selectExpr(
+        "cast(id as string) ticket_id", "concat('t', id % 4) team", "int(id % 4 = 0) sla_breached", "'SIM' sla_eligible",
+        "timestamp_ntz'2025-03-01 08:00:00' + make_interval(0, 0, 0, int(id % 30)) opened_at",
+        *[f"concat('{c}', id % 3) {c}" for c in risk.RISK_CATEGORICAL if c != "team"])
+    made = []
+    monkeypatch.setattr(risk, "encoder_pipeline", lambda *a, **k: made.append(1) or encoder_pipeline(*a, **k))
+    board = {r["model"]: r["auc"] for r in risk.compare_models(tickets).collect()}
+    assert len(made) == 1 and set(board) == {"logistic", "random_forest", "boosting"} and min(board.values()) > 0.9
