@@ -8,6 +8,8 @@ days only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, Window
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from deskpulse import config
 from deskpulse.functions.labels import shift_order
-from deskpulse.models.common import gathered, temporal_split
+from deskpulse.models.common import gathered, side_by_side, temporal_split
 from deskpulse.operators.evaluation import regression_metrics
 from deskpulse.operators.measures import _date, _ts
 from deskpulse.operators.series import dense_series
@@ -55,20 +57,21 @@ def forecast_daily_volume(clean: DataFrame, start=config.SERIES_START, share: fl
     assembled = VectorAssembler(inputCols=DAILY_FEATURES, outputCol="features").transform(gathered(split, "day")).cache()
     train = assembled.filter(F.col("split") == "train")
     test = assembled.filter(F.col("split") == "test")
-    out = None
-    for horizon, (ahead, depth, rate) in HORIZON_PARAMS.items():
+
+    def forecast(horizon: str) -> DataFrame:
+        ahead, depth, rate = HORIZON_PARAMS[horizon]
         label = f"target_{ahead}"
         model = GBTRegressor(featuresCol="features", labelCol=label, maxIter=trees, maxDepth=depth,
                              stepSize=rate, seed=seed).fit(train)
         if model_dir:
             model.write().overwrite().save(f"{model_dir}/volume_{horizon.replace('+', '')}")
-        pred = model.transform(test).select(
+        return model.transform(test).select(
             F.lit(horizon).alias("horizon"), F.col("day").alias("feature_date"),
             F.date_add("day", ahead).alias("target_date"),
             F.round("prediction").cast("int").alias("predicted"),
             F.col(label).cast("double").alias("actual"))
-        out = pred if out is None else out.unionByName(pred)
-    return out
+
+    return reduce(DataFrame.unionByName, side_by_side(forecast, HORIZON_PARAMS))
 
 
 def persistence_mae(clean: DataFrame, start=config.SERIES_START, share: float = 0.8) -> DataFrame:
@@ -136,14 +139,15 @@ def forecast_shift_volume(clean: DataFrame, start=config.SERIES_START, share: fl
     table = VectorAssembler(inputCols=SHIFT_FEATURES, outputCol="features",
                             handleInvalid="keep").transform(gathered(_day_split(table, share), "day", "shift")).cache()
     train = table.filter(F.col("split") == "train").drop("split")
-    fit_part = _day_split(train, 1 - validation_share, "part")
+    fit_part = gathered(_day_split(train, 1 - validation_share, "part"), "day", "shift")
     fit_rows = fit_part.filter(F.col("part") == "train")
     val_rows = fit_part.filter(F.col("part") == "test")
 
-    scores = []
-    for name, est in _candidates(seed).items():
-        s = _score(est.fit(fit_rows).transform(val_rows)).first()
-        scores.append((s["mae"], s["rmse"], name))
+    def validated(name: str) -> tuple:
+        s = _score(_candidates(seed)[name].fit(fit_rows).transform(val_rows)).first()
+        return s["mae"], s["rmse"], name
+
+    scores = side_by_side(validated, _candidates(seed))
     p = _score(val_rows.withColumn("prediction", F.col("lag_1"))).first()
     scores.append((p["mae"], p["rmse"], "persistence"))
     best = min(scores, key=lambda t: (t[0], t[1]))[2]  # a handful of candidate scores

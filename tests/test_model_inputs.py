@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import PipelineModel
 
 from deskpulse.models import risk
-from deskpulse.models.common import encoder_pipeline, laid_out
+from deskpulse.models.common import encoder_pipeline, gathered, laid_out, side_by_side
 
 
 def test_categories_are_encoded_by_mean_with_one_lookup(spark, scratch_dir):
@@ -40,3 +42,14 @@ def test_compared_models_share_one_encoder(spark, monkeypatch):
     monkeypatch.setattr(risk, "encoder_pipeline", lambda *a, **k: made.append(1) or encoder_pipeline(*a, **k))
     board = {r["model"]: r["auc"] for r in risk.compare_models(tickets).collect()}
     assert len(made) == 1 and set(board) == {"logistic", "random_forest", "boosting"} and min(board.values()) > 0.9
+
+
+def test_a_gathered_series_is_cut_from_its_source(spark):
+    rows = gathered(spark.range(100).selectExpr("id day", "id * 2 tickets"), "day")
+    assert "Range" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [r["tickets"] for r in rows.collect()] == [2 * k for k in range(100)]
+
+
+def test_fits_run_at_the_same_time_and_keep_their_order(spark):
+    meet = Barrier(3, timeout=20)  # lets nobody pass until all three wait
+    assert side_by_side(lambda k: (meet.wait(), k)[1], [3, 1, 2]) == [3, 1, 2]
