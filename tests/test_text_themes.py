@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from deskpulse.models import text_themes
-from deskpulse.operators.text import tfidf, word_ngrams
+from deskpulse.operators.text import document_terms, tfidf, word_ngrams
 
 TOPICS = (("disk", "full", "volume", "storage", "quota", "backup"), ("login", "password", "locked", "account", "expired", "user"),
           ("printer", "paper", "toner", "tray", "jam", "driver"))
@@ -76,3 +76,18 @@ def test_equal_descriptions_are_cleaned_once(spark):
     found = text_themes.with_texts(tickets, texts.select("clean_text", "copies"))
     assert sorted(found.select("ticket_id", "description", "copies").collect()) == [
         ("T1", "DISCO  cheio!", 3), ("T2", "Disco cheio", 3), ("T3", "Disco cheio", 3), ("T6", "Fila parada", 1)]
+
+
+def test_all_groupings_share_one_set_of_cleaned_texts(spark, monkeypatch):
+    pick = random.Random(7)
+    rows = [(f"INC{k:03}", " ".join(pick.sample(TOPICS[k % 3], 3))) for k in range(30)]
+    cleaned, distinct_texts = [], text_themes.distinct_texts
+    monkeypatch.setattr(text_themes, "distinct_texts", lambda clean: cleaned.append(1) or distinct_texts(clean))
+    scores, _ = text_themes.compare_groupings(spark.createDataFrame(rows, "ticket_id string, description string"), ks=(2, 3))
+    assert len(cleaned) == 1 and scores.count() == 6
+
+
+def test_repeated_words_count_in_character_terms(spark):
+    docs = spark.createDataFrame([("d", 1, "abc abc xabc")], "doc_id string, copies int, clean_text string")
+    found = {r["term"]: r["tf"] for r in document_terms(docs, "char", (3, 3)).collect()}
+    assert found == {" ab": 2, "abc": 3, "bc ": 3, " xa": 1, "xab": 1}
