@@ -8,7 +8,7 @@ with the higher share of priority 2 = critical tail), never from cluster ids.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA, StandardScaler, VectorAssembler
@@ -43,6 +43,19 @@ def feature_pipeline() -> Pipeline:
     return Pipeline(stages=[numeric, scaler, encoded, assemble])
 
 
+def stored_features(clean: DataFrame, start=None) -> tuple[PipelineModel, DataFrame]:
+    """The fitted feature pipeline, and (ticket_id, priority, features) of all tickets, stored for many passes.
+
+    Each stage of the pipeline passes over the tickets to be fitted, so their attributes are kept until
+    the features are stored; otherwise every pass would clean the raw incidents anew.
+    """
+    frame = regime_frame(clean, start).cache()
+    prep = feature_pipeline().fit(frame)
+    features = laid_out(prep.transform(frame).select("ticket_id", "priority", "features")).cache()
+    frame.unpersist()
+    return prep, features
+
+
 def best_kmeans(features: DataFrame, k: int, seeds=range(10), max_iter: int = 50):
     """Fit k-means from several seeds and keep the lowest within-cluster cost."""
     best = None
@@ -100,13 +113,12 @@ def choose_k(clean: DataFrame, ks=range(2, 11), start=None, seed: int = 0) -> Da
     Spark's silhouette for squared Euclidean distance uses per-cluster
     aggregates, so it runs over every row in linear time; no sample is needed.
     """
-    frame = regime_frame(clean, start)
-    features = laid_out(feature_pipeline().fit(frame).transform(frame).select("ticket_id", "features"))
+    _, features = stored_features(clean, start)
     evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="cluster",
                                     distanceMeasure="squaredEuclidean")
     rows = []
     for k in ks:
-        model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50).fit(features)
+        model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50).fit(features.select("features"))
         rows.append((int(k), float(model.summary.trainingCost),
                      float(evaluator.evaluate(model.transform(features)))))
     return clean.sparkSession.createDataFrame(rows, "k int, cost double, silhouette double")

@@ -1,13 +1,22 @@
-"""The daily model run: which steps run together and what they share."""
+"""The daily model run: which steps run together, and how often the clean tickets are derived for them."""
 
 from __future__ import annotations
 
 from threading import Barrier
 
+from pyspark.sql import functions as F
+
+from deskpulse.models import regimes
 from deskpulse.plans import model_jobs
 from deskpulse.plans.pipelines import output_root, run_steps
 
 
+def _counted(spark, rows, column):
+    """``rows`` with a counter of how many values of ``column`` were derived."""
+    derived = spark.sparkContext.accumulator(0)
+    return derived, rows.withColumn(column, F.udf(lambda value: (derived.add(1), value)[1])(column))
+
+
 def test_model_jobs_share_the_stored_clean_table_and_run_at_the_same_time(spark, monkeypatch):
     outputs = dict(zip(model_jobs.MODEL_STEPS, ("volume_forecasts", "breach_scores", "shift_forecasts", "duration_predictions",
                                                 "regimes", "themes", "regime_demand"), strict=True))
@@ -34,3 +43,12 @@ def test_nothing_begins_after_a_failure(spark):
     steps = [("a", lambda: 1), ("b", lambda: 2), ("c", lambda: 1 // 0), ("d", lambda: 4), ("e", lambda: 5)]
     found = {r["step"]: r["status"] for r in run_steps(spark, steps, together=("b", "c")).collect()}
     assert found == {"a": "ok", "b": "ok", "c": "failed", "d": "skipped", "e": "skipped"}
+
+
+def test_regime_features_derive_each_ticket_once(spark):
+    tickets = spark.range(60).selectExpr(
+        "cast(id as string) ticket_id", "timestamp_ntz'2025-03-01 08:00:00' + make_interval(0, 0, 0, int(id % 30)) opened_at",
+        "id * 100 duration_s", "int(id % 2) has_parent", "'SIM' sla_eligible",
+        *[f"concat('{c}', id % 3) {c}" for c in regimes.REGIME_CATEGORICAL])
+    derived, tickets = _counted(spark, tickets, "team")
+    assert regimes.choose_k(tickets, ks=(2, 3)).count() == 2 and derived.value == 60
