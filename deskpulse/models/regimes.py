@@ -58,7 +58,7 @@ def stored_features(clean: DataFrame, start=None) -> tuple[PipelineModel, DataFr
 
 def best_kmeans(features: DataFrame, k: int, seeds=range(10), max_iter: int = 50):
     """Fit k-means from several seeds and keep the lowest within-cluster cost."""
-    best = None
+    best, features = None, features.select("features")
     for seed in seeds:
         model = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed,
                        maxIter=max_iter).fit(features)
@@ -93,9 +93,7 @@ def name_regimes(labelled: DataFrame, priority: str = "2 - Alta") -> DataFrame:
 def cluster_regimes(clean: DataFrame, k: int = 3, starts: int = 10, start=None,
                     model_dir: str | None = None) -> DataFrame:
     """One row per ticket: cluster number, regime name and distance to its centre."""
-    frame = regime_frame(clean, start)
-    prep = feature_pipeline().fit(frame)
-    features = laid_out(prep.transform(frame).select("ticket_id", "priority", "features"))
+    prep, features = stored_features(clean, start)
     model = best_kmeans(features, k, seeds=range(starts))
     if model_dir:
         prep.write().overwrite().save(f"{model_dir}/regime_features")

@@ -52,3 +52,4 @@ def test_regime_features_derive_each_ticket_once(spark):
         *[f"concat('{c}', id % 3) {c}" for c in regimes.REGIME_CATEGORICAL])
     derived, tickets = _counted(spark, tickets, "team")
     assert regimes.choose_k(tickets, ks=(2, 3)).count() == 2 and derived.value == 60
+    assert regimes.cluster_regimes(tickets, starts=2).count() == 60 and derived.value == 120
