@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from threading import Barrier
 
 from pyspark.sql import functions as F
 
-from deskpulse.models import regimes
+from deskpulse.models import regimes, text_themes
 from deskpulse.plans import model_jobs
 from deskpulse.plans.pipelines import output_root, run_steps
 
@@ -53,3 +54,13 @@ def test_regime_features_derive_each_ticket_once(spark):
     derived, tickets = _counted(spark, tickets, "team")
     assert regimes.choose_k(tickets, ks=(2, 3)).count() == 2 and derived.value == 60
     assert regimes.cluster_regimes(tickets, starts=2).count() == 60 and derived.value == 120
+
+
+def test_themes_derive_each_description_once(spark, monkeypatch):
+    pick, words = random.Random(8), ("disk", "full", "volume", "login", "password", "locked", "printer", "paper", "toner")
+    rows = [(f"INC{k:03}", " ".join(pick.sample(words, 3))) for k in range(40)]
+    derived, tickets = _counted(spark, spark.createDataFrame(rows, "ticket_id string, description string"), "description")
+    compare = text_themes.compare_groupings
+    monkeypatch.setattr(text_themes, "compare_groupings", lambda clean: compare(clean, ("words 1-2",), (3,)))
+    assert model_jobs.publish_ticket_themes(spark, "themes once", tickets).count() == 40
+    assert derived.value == 40
